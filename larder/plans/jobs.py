@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.plans import approx as ax
+from larder.plans import baskets as bs
+from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
+from larder.plans import forecast as fc
+from larder.plans import product_analytics as pa
+from larder.plans import quality as qa
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans import reports as rp
@@ -276,3 +282,155 @@ def lifetime_revenue_wholesale(spark: SparkSession, root: str) -> DataFrame:
 
 def lifetime_revenue_wholesale_cohort(spark: SparkSession, root: str) -> DataFrame:
     return rp.lifetime_revenue_wholesale_cohort(_e(spark, root))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def null_audit(spark: SparkSession, root: str) -> DataFrame:
+    return qa.audit_nulls(load_raw_tables(spark, root))
+
+
+def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_raw_keys(load_raw_tables(spark, root))
+
+
+def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_raw_links(load_raw_tables(spark, root))
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    return qa.check_warehouse(_w(spark, root))
+
+
+def cascade_delete(
+    spark: SparkSession, root: str, deleted_category_ids: tuple[int, ...] = (), deleted_order_ids: tuple[int, ...] = ()
+) -> DataFrame:
+    """Delete categories and orders with their descendants and write the
+    remaining tables; returns the remaining lines."""
+    remaining = qa.cascade_delete(_w(spark, root), deleted_category_ids, deleted_order_ids)
+    for name in ("subcategories", "products", "orders"):
+        publish(spark, remaining[name], root, "after_delete", name)
+    lines = publish(spark, remaining["lines"], root, "after_delete", "lines")
+    return lines.select("line_id", "order_id", "product_id")
+
+
+def cascade_update(spark: SparkSession, root: str, renumbering: dict[int, int] | None = None) -> DataFrame:
+    """Renumber subcategories, write them, and return each product's new link."""
+    changed = qa.cascade_update(_w(spark, root), renumbering or {})
+    publish(spark, changed["subcategories"], root, "after_update", "subcategories")
+    return changed["products"].select("product_id", "subcategory_id")
+
+
+def price_drift_audit(spark: SparkSession, root: str) -> DataFrame:
+    return qa.price_drift_audit(_w(spark, root))
+
+
+# ------------------------------------------------------- customer analytics
+
+
+def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return ca.customer_lifetime_revenue(_e(spark, root))
+
+
+def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return ca.cohort_retention_matrix(w.enriched_lines(), w.customers)
+
+
+def cohort_revenue_curve(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return ca.cohort_revenue_curve(w.enriched_lines(), w.customers)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ca.repeat_purchase_rate(_e(spark, root))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return ca.customer_rfm(_e(spark, root))
+
+
+def lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    return ca.lapsed_customers(_e(spark, root))
+
+
+def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
+    return ca.days_between_orders(_e(spark, root))
+
+
+def new_vs_returning_sales(spark: SparkSession, root: str) -> DataFrame:
+    return ca.new_vs_returning_sales(_e(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return ca.customer_segments(_e(spark, root))
+
+
+def churn_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    return ca.churn_risk_score(_e(spark, root))
+
+
+# -------------------------------------------------------- product analytics
+
+
+def product_abc_class(spark: SparkSession, root: str) -> DataFrame:
+    return pa.product_abc_class(_e(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return pa.top_products_per_category(_e(spark, root))
+
+
+def gross_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return pa.gross_margin_by_category(_e(spark, root))
+
+
+def local_product_share(spark: SparkSession, root: str) -> DataFrame:
+    return pa.local_product_share(_e(spark, root))
+
+
+def pricing_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return pa.pricing_type_mix(_e(spark, root))
+
+
+def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    return pa.category_yoy_growth(_e(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return pa.basket_size_distribution(_e(spark, root))
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    return pa.hourly_sales_profile(_e(spark, root))
+
+
+def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return bs.product_pair_affinity(_e(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return bs.frequent_itemsets(_e(spark, root))
+
+
+# ------------------------------------------------------ approximate reports
+
+
+def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_monthly_customers(_e(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_order_value_quantiles(_e(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_top_products(_e(spark, root))
+
+
+# ----------------------------------------------------------------- forecast
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return fc.sales_forecast(_e(spark, root))

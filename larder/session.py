@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -55,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared folder for one job's tables."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared folder and continue from the copy.
+
+    Used before a step that reads its input several times (for example a
+    quantile pass and then the main pass), so the input is computed once
+    and a lost executor re-reads the checkpoint instead of recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
