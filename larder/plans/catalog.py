@@ -284,15 +284,20 @@ class Catalog:
 
     def product_attributes(self) -> DataFrame:
         """One row per product with everything the sales fact needs."""
-        subs = self.subcategories.select("subcategory_id", "subcategory", "category_id")
-        cats = self.categories.select("category_id", "category")
-        return (
-            self.products.select(
-                "product_id", "product_name", "pricing_type", "local_product", "subcategory_id", "price_each"
-            )
-            .join(broadcast_if(subs, self.small), "subcategory_id", "left")
-            .join(broadcast_if(cats, self.small), "category_id", "left")
-        )
+        return product_attributes(self.products, self.subcategories, self.categories, self.small)
+
+
+def product_attributes(
+    products: DataFrame, subcategories: DataFrame, categories: DataFrame, small: bool = True
+) -> DataFrame:
+    """Products with their final subcategory and category names."""
+    subs = subcategories.select("subcategory_id", "subcategory", "category_id")
+    cats = categories.select("category_id", "category")
+    return (
+        products.select("product_id", "product_name", "pricing_type", "local_product", "subcategory_id", "price_each")
+        .join(broadcast_if(subs, small), "subcategory_id", "left")
+        .join(broadcast_if(cats, small), "category_id", "left")
+    )
 
 
 def build_catalog(

@@ -20,6 +20,7 @@ from larder.plans import quality as qa
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans import reports as rp
+from larder.plans import runs
 from larder.plans.output import publish
 from larder.plans.rules import StoreRules
 from larder.plans.warehouse import Warehouse, load_warehouse
@@ -434,3 +435,18 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.sales_forecast(_e(spark, root))
+
+
+# ------------------------------------------------------------- batch runs
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return runs.build_warehouse(spark, root, RULES)
+
+
+def exploration_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.exploration_report_run(spark, root)
+
+
+def lifetime_revenue_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.lifetime_revenue_report_run(spark, root)

@@ -91,7 +91,9 @@ class Warehouse:
         standardized order) removes orphan lines itself, so the fact is built
         from the standardized lines with a single join on ``order_id``."""
         lines = ln.assign_placeholder(ln.drop_null_amounts(self.lines_std), self.rules)
-        return enrich_sales_lines(lines, self.orders, self.customers, self.catalog, self.rules)
+        return enrich_sales_lines(
+            lines, self.orders, self.customers, self.catalog.product_attributes(), self.catalog.small, self.rules
+        )
 
 
 def catalogue_is_small(raw: RawTables, limit: int) -> bool:
@@ -127,18 +129,20 @@ def enrich_sales_lines(
     lines: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
-    catalog: cat.Catalog,
+    product_attrs: DataFrame,
+    small: bool = True,
     rules: StoreRules = StoreRules(),
 ) -> DataFrame:
     """The denormalised sales fact, one row per warehouse line.
 
-    A missing link gives NULL attributes; no line is dropped or repeated
-    (orders, customers and products are unique on their keys).
+    ``product_attrs`` is ``catalog.product_attributes()``. A missing link
+    gives NULL attributes; no line is dropped or repeated (orders, customers
+    and products are unique on their keys).
     """
     order_attrs = order_attributes(
         orders.select("order_id", "customer_id", "order_date", "order_datetime", "location_id"), customers, rules
     )
-    products = broadcast_if(catalog.product_attributes(), catalog.small)
+    products = broadcast_if(product_attrs, small)
     fact = lines.join(order_attrs, "order_id", "inner").join(products, "product_id", "left")
     return fact.select(
         *[c for c in ENRICHED_COLUMNS if c != "pounds_sold"],
