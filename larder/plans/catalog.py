@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from larder.functions import contains_ci, to_money
 from larder.operators.joins import broadcast_if
 from larder.plans.rules import StoreRules
+from larder.sources.tables import literal_table
 
 PRODUCT_COLUMNS = [
     "product_id",
@@ -83,8 +84,8 @@ def revise_subcategories(
     spark = subcategories.sparkSession
     subs = subcategories
     if rules.new_subcategories:
-        added = spark.createDataFrame(
-            list(rules.new_subcategories), "subcategory_id bigint, subcategory string, category_id bigint"
+        added = literal_table(
+            spark, list(rules.new_subcategories), "subcategory_id bigint, subcategory string, category_id bigint"
         )
         subs = subs.unionByName(added)
     subs = subs.withColumn("category_id", _remap("category_id", rules.subcategory_moves, by="subcategory_id"))
@@ -95,7 +96,8 @@ def revise_subcategories(
 def placeholder_row(products: DataFrame, rules: StoreRules = StoreRules()) -> DataFrame:
     """The catch-all product: active, no price or cost."""
     spark = products.sparkSession
-    row = spark.createDataFrame(
+    row = literal_table(
+        spark,
         [(rules.placeholder_product_id, rules.placeholder_product_name, rules.placeholder_subcategory_id)],
         "product_id bigint, product_name string, subcategory_id bigint",
     )
@@ -179,7 +181,8 @@ def remap_wholesale(
     ``(products, subcategories)``.
     """
     spark = products.sparkSession
-    added = spark.createDataFrame(
+    added = literal_table(
+        spark,
         [(sid, name, rules.wholesale_subcategory_category) for sid, name in rules.wholesale_subcategories],
         "subcategory_id bigint, subcategory string, category_id bigint",
     )
@@ -259,7 +262,7 @@ def merge_categories(
     cats = categories.select("category_id", "category")
     if rules.new_categories:
         cats = cats.unionByName(
-            spark.createDataFrame(list(rules.new_categories), "category_id bigint, category string")
+            literal_table(spark, list(rules.new_categories), "category_id bigint, category string")
         )
     return subs, cats
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions import month_end, quarter_label
 from larder.operators.joins import broadcast_if
 from larder.plans.rules import StoreRules
+from larder.sources.tables import literal_table
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_type", "cohort_month", "cohort_quarter"]
 
@@ -124,7 +125,8 @@ def clear_anonymous_cohort(customers: DataFrame, rules: StoreRules = StoreRules(
 
 def anonymous_customer_row(spark, rules: StoreRules = StoreRules()) -> DataFrame:
     """The dimension row of the anonymous customer: Retail, no cohort."""
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         [(rules.anonymous_customer, rules.retail, None, None)],
         "customer_id string, customer_type string, cohort_month date, cohort_quarter string",
     )

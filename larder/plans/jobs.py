@@ -20,11 +20,12 @@ from larder.plans import quality as qa
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans import reports as rp
-from larder.plans import runs
+from larder.plans import store
 from larder.plans.output import publish
 from larder.plans.rules import StoreRules
 from larder.plans.warehouse import Warehouse, load_warehouse
 from larder.sources.extracts import load_raw_tables, stack_extracts as stack_files, table_path
+from larder.sources.tables import literal_table
 
 RULES = StoreRules()
 
@@ -33,8 +34,13 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
     return load_warehouse(spark, root, RULES)
 
 
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return store.stored_tables(spark, root, RULES)
+
+
 def _e(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).enriched_lines()
+    """The stored enriched sales lines that reports read."""
+    return _stored(spark, root)["enriched_lines"]
 
 
 # ------------------------------------------------------------ build steps
@@ -92,7 +98,7 @@ def unknown_customer(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     typed = cust.classify_customers(cust.derive_customers(w.orders_std), w.wholesale_ids, w.rules)
     listed = typed.unionByName(
-        spark.createDataFrame([(w.rules.anonymous_customer, w.rules.retail)], "customer_id string, customer_type string")
+        literal_table(spark, [(w.rules.anonymous_customer, w.rules.retail)], "customer_id string, customer_type string")
     )
     publish(spark, listed, root, "steps", "customers_typed")
     return od.unknown_customer(w.orders_std, w.rules).select("order_id", "customer_id")
@@ -135,7 +141,7 @@ def assign_cohorts(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     orders = od.unknown_customer(w.orders_std, w.rules)
     listed = cust.derive_customers(w.orders_std).unionByName(
-        spark.createDataFrame([(w.rules.anonymous_customer,)], "customer_id string")
+        literal_table(spark, [(w.rules.anonymous_customer,)], "customer_id string")
     )
     return cust.assign_cohorts(listed, orders, w.rules)
 
@@ -154,7 +160,7 @@ def clear_anonymous_cohort(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     orders = od.unknown_customer(w.orders_std, w.rules)
     listed = cust.derive_customers(w.orders_std).unionByName(
-        spark.createDataFrame([(w.rules.anonymous_customer,)], "customer_id string")
+        literal_table(spark, [(w.rules.anonymous_customer,)], "customer_id string")
     )
     return cust.clear_anonymous_cohort(cust.assign_cohorts(listed, orders, w.rules, clear=False), w.rules)
 
@@ -163,34 +169,30 @@ def clear_anonymous_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_order_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, deduplicated orders with customer, timestamp and site,
-    written as the warehouse order table; dropped rows are quarantined."""
-    raw = load_raw_tables(spark, root)
-    publish(spark, od.quarantined_headers(raw.order_headers), root, "quarantine", "order_headers")
-    return publish(spark, od.ingest_orders(od.standardize_orders(raw.order_headers), RULES), root, "orders")
+    """The warehouse order table: validated, deduplicated orders with
+    customer, timestamp and site. The build quarantines dropped header rows
+    and replaces the table of an earlier run."""
+    return _stored(spark, root)["orders"]
 
 
 def ingest_line_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Clean lines with the placeholder product, written as the warehouse
-    line table; dropped rows are quarantined with their reason."""
-    w = _w(spark, root)
-    publish(spark, ln.quarantined_lines(w.raw.order_lines, w.orders_std), root, "quarantine", "order_lines")
-    return publish(spark, w.lines, root, "lines")
+    """The warehouse line table: clean lines with the placeholder product.
+    The build quarantines dropped line rows with their reason."""
+    return _stored(spark, root)["lines"]
 
 
 def build_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, _w(spark, root).customers, root, "customers")
+    return _stored(spark, root)["customers"]
 
 
 def build_product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    c = _w(spark, root).catalog
-    publish(spark, c.subcategories, root, "subcategories")
-    publish(spark, c.categories, root, "categories")
-    return publish(spark, c.products, root, "products")
+    """The product table; the build also writes final subcategories and
+    categories (with the catch-all category)."""
+    return _stored(spark, root)["products"]
 
 
 def enrich_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, _e(spark, root), root, "enriched_lines")
+    return _e(spark, root)
 
 
 # ----------------------------------------------------------------- reports
@@ -201,8 +203,8 @@ def annual_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_per_sqft(spark: SparkSession, root: str) -> DataFrame:
-    w = _w(spark, root)
-    return rp.sales_per_sqft(w.enriched_lines(), w.locations)
+    t = _stored(spark, root)
+    return rp.sales_per_sqft(t["enriched_lines"], t["locations"])
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +303,7 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
-    return qa.check_warehouse(_w(spark, root))
+    return qa.check_warehouse(_stored(spark, root))
 
 
 def cascade_delete(
@@ -309,7 +311,7 @@ def cascade_delete(
 ) -> DataFrame:
     """Delete categories and orders with their descendants and write the
     remaining tables; returns the remaining lines."""
-    remaining = qa.cascade_delete(_w(spark, root), deleted_category_ids, deleted_order_ids)
+    remaining = qa.cascade_delete(_stored(spark, root), deleted_category_ids, deleted_order_ids)
     for name in ("subcategories", "products", "orders"):
         publish(spark, remaining[name], root, "after_delete", name)
     lines = publish(spark, remaining["lines"], root, "after_delete", "lines")
@@ -318,13 +320,14 @@ def cascade_delete(
 
 def cascade_update(spark: SparkSession, root: str, renumbering: dict[int, int] | None = None) -> DataFrame:
     """Renumber subcategories, write them, and return each product's new link."""
-    changed = qa.cascade_update(_w(spark, root), renumbering or {})
+    changed = qa.cascade_update(_stored(spark, root), renumbering or {})
     publish(spark, changed["subcategories"], root, "after_update", "subcategories")
     return changed["products"].select("product_id", "subcategory_id")
 
 
 def price_drift_audit(spark: SparkSession, root: str) -> DataFrame:
-    return qa.price_drift_audit(_w(spark, root))
+    t = _stored(spark, root)
+    return qa.price_drift_audit(t["lines"], t["products"])
 
 
 # ------------------------------------------------------- customer analytics
@@ -335,13 +338,13 @@ def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
-    w = _w(spark, root)
-    return ca.cohort_retention_matrix(w.enriched_lines(), w.customers)
+    t = _stored(spark, root)
+    return ca.cohort_retention_matrix(t["enriched_lines"], t["customers"])
 
 
 def cohort_revenue_curve(spark: SparkSession, root: str) -> DataFrame:
-    w = _w(spark, root)
-    return ca.cohort_revenue_curve(w.enriched_lines(), w.customers)
+    t = _stored(spark, root)
+    return ca.cohort_revenue_curve(t["enriched_lines"], t["customers"])
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -441,12 +444,13 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return runs.build_warehouse(spark, root, RULES)
+    """Rebuild every warehouse table from the extracts."""
+    return store.rebuild(spark, root, RULES)
 
 
 def exploration_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return runs.exploration_report_run(spark, root)
+    return store.exploration_report_run(spark, root, RULES)
 
 
 def lifetime_revenue_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return runs.lifetime_revenue_report_run(spark, root)
+    return store.lifetime_revenue_report_run(spark, root, RULES)

@@ -17,8 +17,8 @@ from larder.operators.integrity import (
     primary_key_check,
 )
 from larder.operators.joins import broadcast_if
-from larder.plans.warehouse import Warehouse
 from larder.sources.extracts import RawTables
+from larder.sources.tables import literal_table
 
 # Required raw columns, as (table, column).
 REQUIRED_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -86,26 +86,17 @@ def check_raw_links(raw: RawTables) -> DataFrame:
     return foreign_key_check(_raw(raw), RAW_LINKS)
 
 
-def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "categories": w.categories,
-        "subcategories": w.subcategories,
-        "products": w.products,
-        "customers": w.customers,
-        "orders": w.orders,
-        "lines": w.lines,
-        "locations": w.locations,
-    }
-
-
-def check_warehouse(w: Warehouse) -> DataFrame:
-    return constraint_report(warehouse_tables(w), WAREHOUSE_KEYS, WAREHOUSE_LINKS)
+def check_warehouse(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Constraint report over the built tables (orders, lines, customers,
+    products, subcategories, categories, locations)."""
+    return constraint_report(tables, WAREHOUSE_KEYS, WAREHOUSE_LINKS)
 
 
 def cascade_delete(
-    w: Warehouse,
+    tables: Mapping[str, DataFrame],
     deleted_category_ids: Sequence[int] = (),
     deleted_order_ids: Sequence[int] = (),
+    small: bool = True,
 ) -> dict[str, DataFrame]:
     """Delete categories and orders with everything below them.
 
@@ -114,18 +105,17 @@ def cascade_delete(
     key sets shrink level by level and are broadcast when the catalogue is
     small; lines are only ever anti-joined, never shuffled by product.
     """
-    spark = w.lines.sparkSession
-    cats = spark.createDataFrame([(int(c),) for c in deleted_category_ids], "category_id bigint")
-    orders_gone = spark.createDataFrame([(int(o),) for o in deleted_order_ids], "order_id bigint")
-    subs_gone = w.subcategories.join(cats, "category_id", "left_semi").select("subcategory_id")
-    prods_gone = w.products.join(subs_gone, "subcategory_id", "left_semi").select("product_id")
-    small = w.catalog.small
-    categories = delete_descendants(w.categories, "category_id", cats)
-    subcategories = delete_descendants(w.subcategories, "subcategory_id", broadcast_if(subs_gone, small))
-    products = delete_descendants(w.products, "product_id", broadcast_if(prods_gone, small))
-    orders = delete_descendants(w.orders, "order_id", orders_gone)
+    spark = tables["lines"].sparkSession
+    cats = literal_table(spark, [(int(c),) for c in deleted_category_ids], "category_id bigint")
+    orders_gone = literal_table(spark, [(int(o),) for o in deleted_order_ids], "order_id bigint")
+    subs_gone = tables["subcategories"].join(cats, "category_id", "left_semi").select("subcategory_id")
+    prods_gone = tables["products"].join(subs_gone, "subcategory_id", "left_semi").select("product_id")
+    categories = delete_descendants(tables["categories"], "category_id", cats)
+    subcategories = delete_descendants(tables["subcategories"], "subcategory_id", broadcast_if(subs_gone, small))
+    products = delete_descendants(tables["products"], "product_id", broadcast_if(prods_gone, small))
+    orders = delete_descendants(tables["orders"], "order_id", orders_gone)
     lines = delete_descendants(
-        delete_descendants(w.lines, "product_id", broadcast_if(prods_gone, small)), "order_id", orders_gone
+        delete_descendants(tables["lines"], "product_id", broadcast_if(prods_gone, small)), "order_id", orders_gone
     )
     return {
         "categories": categories,
@@ -136,25 +126,30 @@ def cascade_delete(
     }
 
 
-def cascade_update(w: Warehouse, subcategory_renumbering: Mapping[int, int] = {}) -> dict[str, DataFrame]:
-    """Renumber subcategories and carry the new numbers into the products."""
-    spark = w.products.sparkSession
-    mapping = spark.createDataFrame(
-        [(int(k), int(v)) for k, v in subcategory_renumbering.items()], "old_id bigint, new_id bigint"
-    )
+def cascade_update(
+    tables: Mapping[str, DataFrame], subcategory_renumbering: Mapping[int, int] | None = None
+) -> dict[str, DataFrame]:
+    """Renumber subcategories and carry the new numbers into the products.
+
+    The map holds each old key once; unmapped and NULL keys stay.
+    """
+    spark = tables["products"].sparkSession
+    pairs = [(int(k), int(v)) for k, v in (subcategory_renumbering or {}).items()]
+    mapping = literal_table(spark, pairs, "old_id bigint, new_id bigint")
     mapping = F.broadcast(mapping)
-    subs = carry_key_change(w.subcategories, "subcategory_id", mapping)
-    products = carry_key_change(w.products, "subcategory_id", mapping)
+    subs = carry_key_change(tables["subcategories"], "subcategory_id", mapping)
+    products = carry_key_change(tables["products"], "subcategory_id", mapping)
     return {"subcategories": subs, "products": products}
 
 
-def price_drift_audit(w: Warehouse) -> DataFrame:
+def price_drift_audit(lines: DataFrame, products: DataFrame, small: bool = True) -> DataFrame:
     """Products whose charged line price differs from the catalogue price.
 
-    Lines of products without a catalogue price are not compared.
+    ``lines`` are the clean lines with the placeholder product. Lines of
+    products without a catalogue price are not compared.
     """
-    prices = broadcast_if(w.catalog.products.select("product_id", F.col("price_each").alias("catalogue_price")), w.catalog.small)
-    joined = w.lines.join(prices, "product_id", "left")
+    prices = broadcast_if(products.select("product_id", F.col("price_each").alias("catalogue_price")), small)
+    joined = lines.join(prices, "product_id", "left")
     drift = F.col("catalogue_price").isNotNull() & (F.col("line_price_each") != F.col("catalogue_price"))
     g = joined.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),

@@ -8,7 +8,7 @@ table rather than a rebuild from the extracts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,15 @@ from larder.plans import catalog as cat
 from larder.plans import customers as cust
 from larder.plans import lines as ln
 from larder.plans import orders as od
-from larder.plans import reports as rp
 from larder.plans.output import publish
 from larder.plans.rules import StoreRules
 from larder.plans.warehouse import catalogue_is_small, enrich_sales_lines
 from larder.sources.extracts import load_raw_tables
+from larder.sources.tables import literal_table
 
 
 def _summary(spark: SparkSession, counts: Mapping[str, int], label: str) -> DataFrame:
-    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{label} string, rows bigint")
+    return literal_table(spark, [(k, int(v)) for k, v in counts.items()], f"{label} string, rows bigint")
 
 
 def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> DataFrame:
@@ -69,33 +69,3 @@ def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRul
     attrs = cat.product_attributes(products, subcategories, categories, small)
     put("enriched_lines", enrich_sales_lines(lines, orders, customers, attrs, small, rules))
     return _summary(spark, {name: df.count() for name, df in written.items()}, "table_name")
-
-
-def _run_reports(
-    spark: SparkSession,
-    root: str,
-    reports: Mapping[str, Callable[[DataFrame], DataFrame]],
-    folder: str,
-) -> DataFrame:
-    from larder.plans.warehouse import load_warehouse
-
-    w = load_warehouse(spark, root)
-    E = publish(spark, w.enriched_lines(), root, "enriched_lines")
-    counts = {}
-    for name, report in reports.items():
-        counts[name] = publish(spark, report(E), root, folder, name).count()
-    return _summary(spark, counts, "report")
-
-
-def exploration_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """All exploration reports from one stored copy of the enriched lines,
-    each written as its own table."""
-    locations = load_raw_tables(spark, root).store_locations
-    reports = dict(rp.EXPLORATION_REPORTS)
-    reports["sales_per_sqft"] = lambda E: rp.sales_per_sqft(E, locations)
-    return _run_reports(spark, root, reports, "exploration")
-
-
-def lifetime_revenue_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """The four lifetime revenue reports, each written as its own table."""
-    return _run_reports(spark, root, rp.LIFETIME_REPORTS, "lifetime_revenue")
