@@ -34,13 +34,14 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
     return load_warehouse(spark, root, RULES)
 
 
-def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The stored warehouse tables of ``root`` (built on first use)."""
     return store.stored_tables(spark, root, RULES)
 
 
 def _e(spark: SparkSession, root: str) -> DataFrame:
     """The stored enriched sales lines that reports read."""
-    return _stored(spark, root)["enriched_lines"]
+    return stored_tables(spark, root)["enriched_lines"]
 
 
 # ------------------------------------------------------------ build steps
@@ -172,23 +173,23 @@ def ingest_order_extracts(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse order table: validated, deduplicated orders with
     customer, timestamp and site. The build quarantines dropped header rows
     and replaces the table of an earlier run."""
-    return _stored(spark, root)["orders"]
+    return stored_tables(spark, root)["orders"]
 
 
 def ingest_line_extracts(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse line table: clean lines with the placeholder product.
     The build quarantines dropped line rows with their reason."""
-    return _stored(spark, root)["lines"]
+    return stored_tables(spark, root)["lines"]
 
 
 def build_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, root)["customers"]
+    return stored_tables(spark, root)["customers"]
 
 
 def build_product_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The product table; the build also writes final subcategories and
     categories (with the catch-all category)."""
-    return _stored(spark, root)["products"]
+    return stored_tables(spark, root)["products"]
 
 
 def enrich_sales_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +204,7 @@ def annual_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_per_sqft(spark: SparkSession, root: str) -> DataFrame:
-    t = _stored(spark, root)
+    t = stored_tables(spark, root)
     return rp.sales_per_sqft(t["enriched_lines"], t["locations"])
 
 
@@ -303,7 +304,7 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
-    return qa.check_warehouse(_stored(spark, root))
+    return qa.check_warehouse(stored_tables(spark, root))
 
 
 def cascade_delete(
@@ -311,7 +312,7 @@ def cascade_delete(
 ) -> DataFrame:
     """Delete categories and orders with their descendants and write the
     remaining tables; returns the remaining lines."""
-    remaining = qa.cascade_delete(_stored(spark, root), deleted_category_ids, deleted_order_ids)
+    remaining = qa.cascade_delete(stored_tables(spark, root), deleted_category_ids, deleted_order_ids)
     for name in ("subcategories", "products", "orders"):
         publish(spark, remaining[name], root, "after_delete", name)
     lines = publish(spark, remaining["lines"], root, "after_delete", "lines")
@@ -320,13 +321,13 @@ def cascade_delete(
 
 def cascade_update(spark: SparkSession, root: str, renumbering: dict[int, int] | None = None) -> DataFrame:
     """Renumber subcategories, write them, and return each product's new link."""
-    changed = qa.cascade_update(_stored(spark, root), renumbering or {})
+    changed = qa.cascade_update(stored_tables(spark, root), renumbering or {})
     publish(spark, changed["subcategories"], root, "after_update", "subcategories")
     return changed["products"].select("product_id", "subcategory_id")
 
 
 def price_drift_audit(spark: SparkSession, root: str) -> DataFrame:
-    t = _stored(spark, root)
+    t = stored_tables(spark, root)
     return qa.price_drift_audit(t["lines"], t["products"])
 
 
@@ -338,12 +339,12 @@ def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
-    t = _stored(spark, root)
+    t = stored_tables(spark, root)
     return ca.cohort_retention_matrix(t["enriched_lines"], t["customers"])
 
 
 def cohort_revenue_curve(spark: SparkSession, root: str) -> DataFrame:
-    t = _stored(spark, root)
+    t = stored_tables(spark, root)
     return ca.cohort_revenue_curve(t["enriched_lines"], t["customers"])
 
 
