@@ -326,6 +326,10 @@ def cascade_update(spark: SparkSession, root: str, renumbering: dict[int, int] |
     return changed["products"].select("product_id", "subcategory_id")
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return qa.quarantine_summary(load_raw_tables(spark, root))
+
+
 def price_drift_audit(spark: SparkSession, root: str) -> DataFrame:
     t = stored_tables(spark, root)
     return qa.price_drift_audit(t["lines"], t["products"])

@@ -17,6 +17,8 @@ from larder.operators.integrity import (
     primary_key_check,
 )
 from larder.operators.joins import broadcast_if
+from larder.plans import lines as ln
+from larder.plans import orders as od
 from larder.sources.extracts import RawTables
 from larder.sources.tables import literal_table
 
@@ -159,3 +161,16 @@ def price_drift_audit(lines: DataFrame, products: DataFrame, small: bool = True)
         F.max("catalogue_price").alias("catalogue_price"),
     )
     return g.where(F.col("drift_lines") > 0)
+
+
+def quarantine_summary(raw: RawTables) -> DataFrame:
+    """Raw rows the build leaves out, counted per table and reason.
+
+    Every raw header row is either the winning version of a standardized
+    order or quarantined; every raw line row is either a clean line or
+    quarantined. The counts therefore account for the whole extracts.
+    """
+    orders = od.standardize_orders(raw.order_headers)
+    headers = od.quarantined_headers(raw.order_headers).select(F.lit("order_headers").alias("table_name"), "reason")
+    lines = ln.quarantined_lines(raw.order_lines, orders).select(F.lit("order_lines").alias("table_name"), "reason")
+    return headers.unionByName(lines).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -127,3 +127,13 @@ def test_enrichment_keeps_every_line_and_amount(spark, sf001):
     assert E.count() == lines.count() == E.select("line_id").distinct().count()
     total = lambda df: df.agg(F.sum("sale_amount")).first()[0]
     assert total(E) == total(lines)
+
+
+def test_quarantine_accounts_for_every_raw_row(spark, sf001):
+    raw_h = spark.read.parquet(table_path(sf001, "order_headers")).count()
+    raw_l = spark.read.parquet(table_path(sf001, "order_lines")).count()
+    q = {(r.table_name, r.reason): r.rows for r in jobs.quarantine_summary(spark, sf001).collect()}
+    dropped_h = sum(v for (t, _), v in q.items() if t == "order_headers")
+    dropped_l = sum(v for (t, _), v in q.items() if t == "order_lines")
+    assert jobs.standardize_orders(spark, sf001).count() + dropped_h == raw_h
+    assert jobs.ingest_line_extracts(spark, sf001).count() + dropped_l == raw_l
