@@ -16,30 +16,52 @@ from pyspark.sql import types as T
 from larder.sources.schemas import RAW_SCHEMAS
 
 
+# Wall-clock timestamps in CSV exports, to the microsecond.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def read_extract(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: T.StructType,
     fmt: str = "parquet",
+    timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+    null_value: str = "",
 ) -> DataFrame:
     """Read one extract (one or many files) with a declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header row, as the
-    register exports do.
+    register exports do, timestamps in ``timestamp_format`` and NULL as
+    ``null_value`` (an unquoted empty field by default). Values are kept as
+    exported, surrounding blanks included.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(list(paths))
+        return (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", timestamp_format)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", null_value)
+            .csv(list(paths))
+        )
     if fmt == "parquet":
         return reader.parquet(*paths)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType,
+    timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+    null_value: str = "",
+) -> DataFrame:
     """Load flat CSV files as a typed table."""
-    return read_extract(spark, paths, schema, fmt="csv")
+    return read_extract(spark, paths, schema, fmt="csv", timestamp_format=timestamp_format, null_value=null_value)
 
 
 def stack_extracts(
