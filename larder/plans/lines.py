@@ -36,38 +36,57 @@ def standardize_lines(lines: DataFrame) -> DataFrame:
     return typed.repartition("order_id").dropDuplicates(["order_id", "line_id"])
 
 
-def quarantined_lines(lines: DataFrame, orders_std: DataFrame) -> DataFrame:
-    """Raw line rows that the line table leaves out, with the reason.
+RAW_LINE_COLUMNS = [
+    "line_id", "order_id", "product_id", "quantity", "product_price", "total_price", "cost", "tax", "discount_each"
+]
+
+
+def classify_lines(lines: DataFrame, orders_std: DataFrame) -> DataFrame:
+    """Every distinct raw line with an order number, its copies and its
+    fate: ``kept``, ``orphan`` (no header) or ``missing_amount``.
 
-    Reasons, first match wins: ``missing_order_id``, ``repeated_row``,
-    ``orphan`` (no header), ``missing_amount``.
+    Copies of a line share its ``line_id`` and ``order_id``, so lines are
+    hash-partitioned by order once; counting copies and the join with the
+    (order-partitioned) headers both reuse that partitioning.
     """
-    missing = lines.where(F.col("order_id").isNull()).withColumn("reason", F.lit("missing_order_id"))
-    with_order = lines.where(F.col("order_id").isNotNull())
-    counted = with_order.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
-    repeats = (
-        counted.where(F.col("copies") > 1)
-        .select(*lines.columns, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("__n"))
-        .drop("__n")
-        .withColumn("reason", F.lit("repeated_row"))
+    with_order = lines.where(F.col("order_id").isNotNull()).repartition("order_id")
+    others = [c for c in RAW_LINE_COLUMNS if c not in ("order_id", "line_id")]
+    counted = with_order.groupBy("order_id", "line_id").agg(
+        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     )
     headers = orders_std.select("order_id").withColumn("__has_header", F.lit(True))
-    distinct_rows = counted.drop("copies").join(headers, "order_id", "left")
-    orphans = distinct_rows.where(F.col("__has_header").isNull()).drop("__has_header").withColumn(
-        "reason", F.lit("orphan")
+    fate = (
+        F.when(F.col("__has_header").isNull(), F.lit("orphan"))
+        .when(to_money("total_price").isNull(), F.lit("missing_amount"))
+        .otherwise(F.lit("kept"))
     )
-    unpriced = (
-        distinct_rows.where(F.col("__has_header") & to_money("total_price").isNull())
-        .drop("__has_header")
-        .withColumn("reason", F.lit("missing_amount"))
+    return counted.join(headers, "order_id", "left").select(*RAW_LINE_COLUMNS, "copies", fate.alias("fate"))
+
+
+def lines_from_classified(classified: DataFrame) -> DataFrame:
+    """The clean lines (typed), before the placeholder product."""
+    return _typed_lines(classified.where(F.col("fate") == "kept"))
+
+
+def quarantine_from_classified(lines: DataFrame, classified: DataFrame) -> DataFrame:
+    """Raw line rows left out of the line table, with the reason:
+    ``missing_order_id``, ``repeated_row``, ``orphan`` or ``missing_amount``."""
+    missing = lines.where(F.col("order_id").isNull()).select(*RAW_LINE_COLUMNS).withColumn(
+        "reason", F.lit("missing_order_id")
     )
-    cols = lines.columns + ["reason"]
-    return (
-        missing.select(*cols)
-        .unionByName(repeats.select(*cols))
-        .unionByName(orphans.select(*cols))
-        .unionByName(unpriced.select(*cols))
+    repeats = (
+        classified.where(F.col("copies") > 1)
+        .select(*RAW_LINE_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("__n"))
+        .drop("__n")
+        .withColumn("reason", F.lit("repeated_row"))
     )
+    dropped = classified.where(F.col("fate") != "kept").select(*RAW_LINE_COLUMNS, F.col("fate").alias("reason"))
+    return missing.unionByName(repeats).unionByName(dropped)
+
+
+def quarantined_lines(lines: DataFrame, orders_std: DataFrame) -> DataFrame:
+    """Raw line rows that the line table leaves out, with the reason."""
+    return quarantine_from_classified(lines, classify_lines(lines, orders_std))
 
 
 def remove_orphan_lines(lines_std: DataFrame, orders_std: DataFrame) -> tuple[DataFrame, DataFrame]:

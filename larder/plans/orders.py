@@ -29,11 +29,9 @@ def _versions(headers: DataFrame) -> DataFrame:
 def _resolve_versions(versions: DataFrame) -> DataFrame:
     """One row per order_id with its winning version, ``winner`` and ``tied``.
 
-    A single hash aggregate finds, among the rows of the latest ``synced_at``,
+    A single aggregate finds, among the rows of the latest ``synced_at``,
     the largest and the smallest version; if they differ, several differing
-    rows share the latest sync and the order is ambiguous. Partial
-    aggregation runs before the shuffle, so repeated rows of an order cost
-    one slot each.
+    rows share the latest sync and the order is ambiguous.
     """
     version = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
     micros = F.unix_micros(F.col("synced_at").cast(T.TimestampType()))
@@ -49,6 +47,54 @@ def _resolve_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def classify_headers(headers: DataFrame) -> DataFrame:
+    """Every distinct header version (order number present) with its copies
+    and its fate: ``kept``, ``superseded`` or ``ambiguous_versions``.
+
+    Rows are hash-partitioned by ``order_id`` once; counting copies (grouped
+    by every column, order included) and resolving versions (grouped by
+    order) both reuse that partitioning, so the headers shuffle once.
+    """
+    versions = _versions(headers).repartition("order_id")
+    counted = versions.groupBy(*versions.columns).agg(F.count(F.lit(1)).alias("copies"))
+    resolved = _resolve_versions(counted)
+    is_winner = F.struct(*[F.col(c) for c in _VERSION_FIELDS]).eqNullSafe(F.col("winner")) & (
+        F.col("synced_at") == F.col("latest_synced_at")
+    )
+    fate = (
+        F.when(F.col("tied"), F.lit("ambiguous_versions"))
+        .when(is_winner, F.lit("kept"))
+        .otherwise(F.lit("superseded"))
+    )
+    return counted.join(resolved, "order_id", "inner").select(*versions.columns, "copies", fate.alias("fate"))
+
+
+def orders_from_classified(classified: DataFrame) -> DataFrame:
+    """The standardized orders: the kept version of each order."""
+    return classified.where(F.col("fate") == "kept").select(*ORDER_COLUMNS)
+
+
+def quarantine_from_classified(headers: DataFrame, classified: DataFrame) -> DataFrame:
+    """Raw header rows that are not kept, with the reason.
+
+    Reasons: ``missing_order_id``, ``repeated_row`` (copies beyond the first
+    of a version), ``superseded`` (not the latest version) and
+    ``ambiguous_versions`` (every version of an order left out).
+    """
+    cols = _versions(headers).columns
+    missing = headers.where(F.col("order_id").isNull()).select(
+        *[trim_blank(c).alias(c) if c == "customer_id" else F.col(c) for c in cols]
+    ).withColumn("reason", F.lit("missing_order_id"))
+    repeats = (
+        classified.where(F.col("copies") > 1)
+        .select(*cols, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("__n"))
+        .drop("__n")
+        .withColumn("reason", F.lit("repeated_row"))
+    )
+    dropped = classified.where(F.col("fate") != "kept").select(*cols, F.col("fate").alias("reason"))
+    return missing.unionByName(repeats).unionByName(dropped)
+
+
 def standardize_orders(headers: DataFrame) -> DataFrame:
     """Typed, deduplicated order headers, one row per order_id.
 
@@ -57,39 +103,12 @@ def standardize_orders(headers: DataFrame) -> DataFrame:
     an order differ, the latest ``synced_at`` wins; if several differing
     versions share it, the order is left out. Orders without lines stay.
     """
-    resolved = _resolve_versions(_versions(headers))
-    return resolved.where(~F.col("tied")).select(
-        "order_id",
-        F.col("winner.customer_id").alias("customer_id"),
-        F.col("winner.order_date").alias("order_date"),
-        F.col("winner.order_time").alias("order_time"),
-    )
+    return orders_from_classified(classify_headers(headers))
 
 
 def quarantined_headers(headers: DataFrame) -> DataFrame:
-    """Raw header rows that ``standardize_orders`` drops, with the reason.
-
-    Reasons: ``missing_order_id``, ``repeated_row`` (copies beyond the first),
-    ``superseded`` (an older or other version than the winner) and
-    ``ambiguous_versions`` (all rows of an order left out).
-    """
-    missing = headers.where(F.col("order_id").isNull()).withColumn("reason", F.lit("missing_order_id"))
-    versions = _versions(headers)
-    counted = versions.groupBy(*versions.columns).agg(F.count(F.lit(1)).alias("copies"))
-    resolved = _resolve_versions(versions)
-    joined = counted.join(resolved, "order_id", "inner")
-    is_winner = F.struct(*[F.col(c) for c in _VERSION_FIELDS]).eqNullSafe(F.col("winner")) & (
-        F.col("synced_at") == F.col("latest_synced_at")
-    )
-    repeats = joined.where(F.col("copies") > 1).select(
-        *versions.columns, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("__n")
-    ).drop("__n").withColumn("reason", F.lit("repeated_row"))
-    dropped = joined.where(F.col("tied") | ~is_winner).select(
-        *versions.columns,
-        F.when(F.col("tied"), F.lit("ambiguous_versions")).otherwise(F.lit("superseded")).alias("reason"),
-    )
-    cols = versions.columns + ["reason"]
-    return missing.select(*cols).unionByName(repeats.select(*cols)).unionByName(dropped.select(*cols))
+    """Raw header rows that ``standardize_orders`` drops, with the reason."""
+    return quarantine_from_classified(headers, classify_headers(headers))
 
 
 def order_timestamp(orders: DataFrame) -> DataFrame:

@@ -44,15 +44,22 @@ def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRul
         written[name] = publish(spark, df, root, *(path or (name,)))
         return written[name]
 
-    orders_std = od.standardize_orders(raw.order_headers)
-    put("quarantine_order_headers", od.quarantined_headers(raw.order_headers), "quarantine", "order_headers")
+    # Each raw table is classified once (one shuffle by order) and staged;
+    # the clean table and the quarantine are both read from the staged copy.
+    headers = put("classified_headers", od.classify_headers(raw.order_headers), "stage", "classified_headers")
+    orders_std = od.orders_from_classified(headers)
+    put(
+        "quarantine_order_headers",
+        od.quarantine_from_classified(raw.order_headers, headers),
+        "quarantine",
+        "order_headers",
+    )
     orders = put("orders", od.ingest_orders(orders_std, rules))
 
-    lines_std = ln.standardize_lines(raw.order_lines)
-    kept, orphans = ln.remove_orphan_lines(lines_std, orders)
-    put("quarantine_order_lines", ln.quarantined_lines(raw.order_lines, orders), "quarantine", "order_lines")
-    put("orphan_order_ids", orphans)
-    lines = put("lines", ln.assign_placeholder(ln.drop_null_amounts(kept), rules))
+    classified = put("classified_lines", ln.classify_lines(raw.order_lines, orders), "stage", "classified_lines")
+    put("quarantine_order_lines", ln.quarantine_from_classified(raw.order_lines, classified), "quarantine", "order_lines")
+    put("orphan_order_ids", classified.where(F.col("fate") == "orphan").select("order_id"))
+    lines = put("lines", ln.assign_placeholder(ln.lines_from_classified(classified), rules))
 
     catalog = cat.build_catalog(raw.products, raw.subcategories, raw.categories, rules, small)
     products = put("products", catalog.products)
