@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ class IncrementalWarehouse:
         self.small = catalogue_is_small(raw, rules.broadcast_row_limit)
         self.catalog = cat.build_catalog(raw.products, raw.subcategories, raw.categories, rules, self.small)
         self.attrs = self.catalog.product_attributes()
+        self._staged: list[DataFrame] = []
 
     # ------------------------------------------------------------ storage
 
@@ -106,11 +108,16 @@ class IncrementalWarehouse:
         )
 
     def _stage(self, df: DataFrame, name: str, seq: int) -> DataFrame:
-        """Store an intermediate of merge ``seq`` and continue from the copy,
-        so later steps of the merge do not recompute it."""
-        path = self.path(f"stage/{name}/{SEQ}={seq}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Keep an intermediate of merge ``seq`` for the merge's later steps.
+
+        The copy is persisted (memory, spilling to disk) rather than written:
+        it lives only until the merge ends, and a lost block is recomputed
+        from the landed tables, which are on shared storage.
+        """
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        self._staged.append(kept)
+        return kept
 
     def _next_seq(self, batch_id: str) -> int | None:
         ledger = self.table("ledger")
@@ -247,4 +254,7 @@ class IncrementalWarehouse:
         )
         self._append(enriched.unionByName(empty), "enriched_log", seq)
         self._append(literal_table(spark, [(batch_id,)], "batch_id string"), "ledger", seq)
+        for kept in self._staged:
+            kept.unpersist()
+        self._staged.clear()
         return seq

@@ -28,17 +28,29 @@ HEADER_COLUMNS = ORDER_HEADERS.fieldNames()
 LINE_COLUMNS = ORDER_LINES.fieldNames()
 
 
+def _file_stream(spark: SparkSession, schema, folder: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 def extract_stream(
-    spark: SparkSession, headers_dir: str | None, lines_dir: str | None, files_per_trigger: int = 1
+    spark: SparkSession, headers_dir: str | None, lines_dir: str | None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """One stream of both extracts: a ``kind`` column ('h' or 'l') and the
-    columns of both schemas (those of the other kind are NULL)."""
+    columns of both schemas (those of the other kind are NULL).
+
+    ``files_per_trigger`` caps the files a micro-batch takes from each
+    folder; by default a micro-batch takes every file that has arrived, so
+    the fixed cost of a merge is paid once per arrival wave.
+    """
     parts = []
     if headers_dir is not None:
-        h = spark.readStream.schema(ORDER_HEADERS).option("maxFilesPerTrigger", files_per_trigger).parquet(headers_dir)
+        h = _file_stream(spark, ORDER_HEADERS, headers_dir, files_per_trigger)
         parts.append(h.select(F.lit("h").alias("kind"), *[F.col(c).alias(f"h_{c}") for c in HEADER_COLUMNS]))
     if lines_dir is not None:
-        ln_ = spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
+        ln_ = _file_stream(spark, ORDER_LINES, lines_dir, files_per_trigger)
         parts.append(ln_.select(F.lit("l").alias("kind"), *[F.col(c).alias(f"l_{c}") for c in LINE_COLUMNS]))
     stream = parts[0]
     for p in parts[1:]:
@@ -66,6 +78,7 @@ def run(
     name: str,
     on_merge=None,
     rules: StoreRules = StoreRules(),
+    files_per_trigger: int | None = None,
 ) -> IncrementalWarehouse:
     """Drain the landing folders into the warehouse state under ``state_dir``.
 
@@ -81,7 +94,7 @@ def run(
             on_merge(warehouse, seq)
 
     query = (
-        extract_stream(spark, headers_dir, lines_dir)
+        extract_stream(spark, headers_dir, lines_dir, files_per_trigger)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
