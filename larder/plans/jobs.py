@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import approx as ax
+from larder.plans import catalog as cat
 from larder.plans import baskets as bs
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
@@ -60,6 +61,12 @@ def standardize_lines(spark: SparkSession, root: str) -> DataFrame:
     return ln.standardize_lines(raw.order_lines)
 
 
+def standardize_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """The typed product catalogue: prices and costs as ``decimal(8,2)``,
+    the SKU dropped (orders and lines have their own steps)."""
+    return cat.type_products(load_raw_tables(spark, root).products)
+
+
 def stack_extracts(spark: SparkSession, root: str) -> DataFrame:
     """All ``order_lines*.parquet`` extract files of ``root`` as one history."""
     return stack_files(spark, [table_path(root, "order_lines*")])

@@ -31,8 +31,9 @@ def table_dir(spark: SparkSession, source: str, *parts: str) -> str:
 
 
 def publish(spark: SparkSession, df: DataFrame, source: str, *parts: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a table (replacing an earlier run) and return a
-    DataFrame over the written files."""
+    """Write ``df`` as a table of this library's warehouse folder, replacing
+    the table of an earlier run, and return a DataFrame over the written
+    files."""
     path = table_dir(spark, source, *parts)
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, mode="overwrite")
     return spark.read.parquet(path)

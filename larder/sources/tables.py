@@ -30,12 +30,15 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Store a result as a Parquet table, replacing an earlier run.
+    """Store a result as a Parquet table.
 
-    With ``partition_by`` and the session's dynamic partition-overwrite mode,
-    only the partitions present in ``df`` are replaced.
+    By default an existing table at ``path`` is an error. Jobs pass
+    ``mode="overwrite"`` for the folders they manage themselves, where a
+    rerun replaces its own earlier output; with ``partition_by`` and the
+    session's dynamic partition-overwrite mode only the partitions present
+    in ``df`` are replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -43,14 +46,16 @@ def write_table(
     writer.parquet(path)
 
 
-def materialize_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_table(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> DataFrame:
     """Write ``df`` and return a DataFrame over the written files.
 
     Reading back cuts the lineage: later steps scan the stored table instead
     of recomputing the plan that produced it, and a lost executor costs a
     re-read, not a rebuild.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, mode)
     return spark.read.parquet(path)
 
 
