@@ -51,13 +51,32 @@ def wholesale_customers(
 
     Lines are first cut to wholesale products with a broadcast semi join
     (the product set is a slice of the catalogue), so only that slice meets
-    the orders; sums per (customer, product) are pre-aggregated per task.
+    the orders.
     """
     ws = wholesale_products(products, subcategories, categories, rules)
     lines = clean_lines.join(broadcast_if(ws, small), "product_id", "left_semi")
     known = orders_std.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    return wholesale_from_lines(lines.join(known, "order_id", "inner"), products, subcategories, categories, rules, small)
+
+
+def wholesale_from_lines(
+    lines: DataFrame,
+    products: DataFrame,
+    subcategories: DataFrame,
+    categories: DataFrame,
+    rules: StoreRules = StoreRules(),
+    small: bool = True,
+) -> DataFrame:
+    """The same test over clean lines that already carry their order's
+    known ``customer_id`` (NULL for anonymous sales).
+
+    Sums per (customer, product) are pre-aggregated per task before the
+    shuffle, so a heavy account costs one row per task and product.
+    """
+    ws = wholesale_products(products, subcategories, categories, rules)
     spend = (
-        lines.join(known, "order_id", "inner")
+        lines.where(F.col("customer_id").isNotNull())
+        .join(broadcast_if(ws, small), "product_id", "left_semi")
         .groupBy("customer_id", "product_id")
         .agg(F.sum("sale_amount").alias("spend"))
     )

@@ -12,7 +12,7 @@ from larder.plans.rules import StoreRules
 LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "line_price_each", "sale_amount", "cost"]
 
 
-def _typed_lines(lines: DataFrame) -> DataFrame:
+def _typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
     return lines.select(
         "line_id",
         "order_id",
@@ -21,6 +21,7 @@ def _typed_lines(lines: DataFrame) -> DataFrame:
         to_money("product_price").alias("line_price_each"),
         to_money("total_price").alias("sale_amount"),
         to_money("cost").alias("cost"),
+        *extra,
     )
 
 
@@ -41,31 +42,41 @@ RAW_LINE_COLUMNS = [
 ]
 
 
-def classify_lines(lines: DataFrame, orders_std: DataFrame) -> DataFrame:
-    """Every distinct raw line with an order number, its copies and its
-    fate: ``kept``, ``orphan`` (no header) or ``missing_amount``.
+def classify_lines(lines: DataFrame, orders_std: DataFrame, anonymous: str | None = None) -> DataFrame:
+    """Every distinct raw line with an order number, its copies, its fate
+    (``kept``, ``orphan`` for no header, or ``missing_amount``) and its
+    order's known ``customer_id``.
 
     Copies of a line share its ``line_id`` and ``order_id``, so lines are
     hash-partitioned by order once; counting copies and the join with the
-    (order-partitioned) headers both reuse that partitioning.
+    (order-partitioned) headers both reuse that partitioning. Carrying the
+    customer here spares later steps another join of lines with orders.
+    ``anonymous`` names the customer id of anonymous sales, if the orders
+    carry one, so that those lines get a NULL customer.
     """
     with_order = lines.where(F.col("order_id").isNotNull()).repartition("order_id")
     others = [c for c in RAW_LINE_COLUMNS if c not in ("order_id", "line_id")]
     counted = with_order.groupBy("order_id", "line_id").agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     )
-    headers = orders_std.select("order_id").withColumn("__has_header", F.lit(True))
+    customer = F.col("customer_id")
+    if anonymous is not None:
+        customer = F.when(customer != anonymous, customer)
+    headers = orders_std.select("order_id", customer.alias("customer_id"), F.lit(True).alias("__has_header"))
     fate = (
         F.when(F.col("__has_header").isNull(), F.lit("orphan"))
         .when(to_money("total_price").isNull(), F.lit("missing_amount"))
         .otherwise(F.lit("kept"))
     )
-    return counted.join(headers, "order_id", "left").select(*RAW_LINE_COLUMNS, "copies", fate.alias("fate"))
+    return counted.join(headers, "order_id", "left").select(
+        *RAW_LINE_COLUMNS, "customer_id", "copies", fate.alias("fate")
+    )
 
 
-def lines_from_classified(classified: DataFrame) -> DataFrame:
+def lines_from_classified(classified: DataFrame, with_customer: bool = False) -> DataFrame:
     """The clean lines (typed), before the placeholder product."""
-    return _typed_lines(classified.where(F.col("fate") == "kept"))
+    kept = classified.where(F.col("fate") == "kept")
+    return _typed_lines(kept, "customer_id") if with_customer else _typed_lines(kept)
 
 
 def quarantine_from_classified(lines: DataFrame, classified: DataFrame) -> DataFrame:

@@ -56,7 +56,12 @@ def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRul
     )
     orders = put("orders", od.ingest_orders(orders_std, rules))
 
-    classified = put("classified_lines", ln.classify_lines(raw.order_lines, orders), "stage", "classified_lines")
+    classified = put(
+        "classified_lines",
+        ln.classify_lines(raw.order_lines, orders, rules.anonymous_customer),
+        "stage",
+        "classified_lines",
+    )
     put("quarantine_order_lines", ln.quarantine_from_classified(raw.order_lines, classified), "quarantine", "order_lines")
     put("orphan_order_ids", classified.where(F.col("fate") == "orphan").select("order_id"))
     lines = put("lines", ln.assign_placeholder(ln.lines_from_classified(classified), rules))
@@ -68,8 +73,13 @@ def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRul
     put("locations", raw.store_locations.select("location_id", "location_name", "sqft"))
 
     known_orders = orders.where(F.col("customer_id") != rules.anonymous_customer)
-    wholesale = cust.wholesale_customers(
-        lines, known_orders, catalog.products_revised, catalog.subcategories_revised, catalog.categories_raw, rules, small
+    wholesale = cust.wholesale_from_lines(
+        ln.lines_from_classified(classified, with_customer=True),
+        catalog.products_revised,
+        catalog.subcategories_revised,
+        catalog.categories_raw,
+        rules,
+        small,
     )
     customers = put("customers", cust.build_customer_dimension(known_orders, wholesale, rules))
 
