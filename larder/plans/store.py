@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,8 @@ TABLES = (
 )
 
 _build_lock = threading.Lock()
+# Reports of one run submitted to Spark at the same time.
+REPORT_THREADS = 4
 
 
 def _build_key(spark: SparkSession, rules: StoreRules) -> str:
@@ -87,10 +90,18 @@ def run_reports(
 ) -> DataFrame:
     """Run reports over the stored warehouse, writing each as its own table.
 
+    Reports are independent jobs over the same stored fact; a few are
+    submitted at a time so that their small stages share the executors.
     Returns one row per report with its row count.
     """
     tables = stored_tables(spark, root, rules)
-    counts = {name: publish(spark, report(tables), root, folder, name).count() for name, report in reports.items()}
+
+    def run(item: tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> tuple[str, int]:
+        name, report = item
+        return name, publish(spark, report(tables), root, folder, name).count()
+
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        counts = dict(pool.map(run, reports.items()))
     return literal_table(spark, list(counts.items()), "report string, rows bigint")
 
 

@@ -137,3 +137,16 @@ def test_quarantine_accounts_for_every_raw_row(spark, sf001):
     dropped_l = sum(v for (t, _), v in q.items() if t == "order_lines")
     assert jobs.standardize_orders(spark, sf001).count() + dropped_h == raw_h
     assert jobs.ingest_line_extracts(spark, sf001).count() + dropped_l == raw_l
+
+
+def test_report_run_writes_each_report(spark, sf001):
+    from larder.plans.output import table_dir
+    from tests.compare import assert_same_rows, spark_rows
+
+    summary = {r.report: r.rows for r in jobs.exploration_report_run(spark, sf001).collect()}
+    assert set(rp.EXPLORATION_REPORTS) <= set(summary) and "sales_per_sqft" in summary
+    for name in ("monthly_sales", "category_share", "weekday_profile"):
+        written = spark.read.parquet(table_dir(spark, sf001, "exploration", name))
+        direct = getattr(jobs, name)(spark, sf001)
+        assert summary[name] == written.count()
+        assert_same_rows(spark_rows(written, direct.columns), spark_rows(direct, direct.columns), label=name)
