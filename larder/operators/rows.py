@@ -80,15 +80,3 @@ def update_from_join(
         }
     )
     return out.drop("__matched", *[f"__src_{t}" for t in assignments])
-
-
-def apply_in_order(df: DataFrame, column: str, steps: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """Apply ``(predicate, value)`` updates to one column in sequence.
-
-    Later steps see the results of earlier ones, like a script of single
-    ``UPDATE`` statements, but the whole chain is one projection.
-    """
-    current = F.col(column)
-    for predicate, value in steps:
-        current = F.when(F.coalesce(predicate(current) if callable(predicate) else predicate, F.lit(False)), value).otherwise(current)
-    return df.withColumn(column, current)

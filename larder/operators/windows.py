@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -26,16 +26,3 @@ def lag_by_rows(value: str, order_by: str, offset: int, partition_by: Sequence[s
     """Value ``offset`` rows back in ``order_by`` order (rows, not calendar)."""
     w = Window.partitionBy(*partition_by).orderBy(order_by)
     return F.lag(value, offset).over(w)
-
-
-def running_sum(value: str, order_by: Sequence[str] | str, partition_by: Sequence[str] = ()) -> Column:
-    """Cumulative sum up to and including this row."""
-    order = [order_by] if isinstance(order_by, str) else list(order_by)
-    w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(value).over(w)
-
-
-def with_trailing_mean(
-    df: DataFrame, value: str, order_by: str, periods: int, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    return df.withColumn(name, trailing_mean(value, order_by, periods, partition_by))

@@ -8,7 +8,6 @@ also write them (see ``larder.plans.output``) and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.plans import approx as ax
 from larder.plans import catalog as cat

@@ -77,10 +77,6 @@ def stored_tables(spark: SparkSession, root: str, rules: StoreRules = StoreRules
     return {name: spark.read.parquet(table_dir(spark, root, name)) for name in TABLES}
 
 
-def stored_enriched_lines(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> DataFrame:
-    return stored_tables(spark, root, rules)["enriched_lines"]
-
-
 def run_reports(
     spark: SparkSession,
     root: str,

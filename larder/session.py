@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces shuffle
@@ -53,11 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared folder for one job's tables."""
-    return os.path.join(shared_dir(spark), *parts)
-
-
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared folder and continue from the copy.
 
