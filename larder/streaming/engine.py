@@ -142,17 +142,31 @@ class IncrementalWarehouse:
             return literal_table(self.spark, [], ORDER_DDL)
         return latest(log, "order_id").where(F.col("present")).drop("present", SEQ)
 
-    def current_customers(self) -> DataFrame:
+    def current_customers(self, only: DataFrame | None = None) -> DataFrame:
+        """Current customer rows; with ``only`` (a ``customer_id`` column),
+        just those customers, so the latest-version aggregate stays small."""
         log = self.table("customers_log")
         if log is None:
             return literal_table(self.spark, [], CUSTOMER_DDL)
+        if only is not None:
+            log = log.join(only.select("customer_id").distinct(), "customer_id", "left_semi")
         return latest(log, "customer_id").where(F.col("present")).drop("present", SEQ)
 
-    def current_enriched(self) -> DataFrame:
+    def current_enriched(self, on_days: DataFrame | None = None) -> DataFrame:
+        """Current enriched lines; with ``on_days`` (an ``order_date``
+        column), just the lines dated on those days. The latest version is
+        then taken only over orders that ever had a version on those days."""
         log = self.table("enriched_log")
         if log is None:
             return literal_table(self.spark, [], ENRICHED_DDL)
-        return latest(log, "order_id").where(F.col("line_id").isNotNull()).select(*ENRICHED_COLUMNS)
+        if on_days is not None:
+            days = on_days.select("order_date").distinct()
+            orders = log.join(days, "order_date", "left_semi").select("order_id").distinct()
+            log = log.join(orders, "order_id", "left_semi")
+        current = latest(log, "order_id").where(F.col("line_id").isNotNull())
+        if on_days is not None:
+            current = current.join(on_days.select("order_date").distinct(), "order_date", "left_semi")
+        return current.select(*ENRICHED_COLUMNS)
 
     # -------------------------------------------------------------- merge
 
@@ -241,7 +255,12 @@ class IncrementalWarehouse:
 
         enriched = self._stage(
             enrich_sales_lines(
-                ln.assign_placeholder(clean, rules), orders, self.current_customers(), self.attrs, self.small, rules
+                ln.assign_placeholder(clean, rules),
+                orders,
+                self.current_customers(only=orders),
+                self.attrs,
+                self.small,
+                rules,
             ),
             "enriched",
             seq,

@@ -149,7 +149,7 @@ def streaming_daily_sales(
             .select("order_date")
             .distinct()
         )
-        current = w.current_enriched().join(days, "order_date", "left_semi")
+        current = w.current_enriched(on_days=days)
         totals = current.groupBy("order_date").agg(
             F.countDistinct("order_id").alias("orders"), F.sum("sale_amount").cast("decimal(18,2)").alias("sales")
         )
