@@ -7,6 +7,8 @@ also write them (see ``larder.plans.output``) and return the written table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import approx as ax
@@ -34,7 +36,7 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
     return load_warehouse(spark, root, RULES)
 
 
-def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def stored_tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """The stored warehouse tables of ``root`` (built on first use)."""
     return store.stored_tables(spark, root, RULES)
 

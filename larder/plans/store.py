@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ TABLES = (
 )
 
 _build_lock = threading.Lock()
+# Builds this process has made or verified: (application, warehouse folder, key).
+_known_current: set[tuple[str, str, str]] = set()
 # Reports of one run submitted to Spark at the same time.
 REPORT_THREADS = 4
 
@@ -46,11 +48,17 @@ def _build_key(spark: SparkSession, rules: StoreRules) -> str:
 
 
 def _current(spark: SparkSession, root: str, key: str) -> bool:
+    marker = table_dir(spark, root, "_build")
+    if (spark.sparkContext.applicationId, marker, key) in _known_current:
+        return True
     try:
-        rows = spark.read.parquet(table_dir(spark, root, "_build")).collect()
+        rows = spark.read.parquet(marker).collect()
     except AnalysisException:
         return False
-    return len(rows) == 1 and rows[0]["build_key"] == key
+    if len(rows) == 1 and rows[0]["build_key"] == key:
+        _known_current.add((spark.sparkContext.applicationId, marker, key))
+        return True
+    return False
 
 
 def rebuild(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> DataFrame:
@@ -63,24 +71,47 @@ def rebuild(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) ->
 
 
 def _rebuild(spark: SparkSession, root: str, rules: StoreRules) -> DataFrame:
+    path = table_dir(spark, root, "_build")
+    _known_current.difference_update({k for k in _known_current if k[1] == path})
     summary = runs.build_warehouse(spark, root, rules)
-    marker = literal_table(spark, [(_build_key(spark, rules),)], "build_key string")
-    marker.coalesce(1).write.mode("overwrite").parquet(table_dir(spark, root, "_build"))
+    key = _build_key(spark, rules)
+    literal_table(spark, [(key,)], "build_key string").coalesce(1).write.mode("overwrite").parquet(path)
+    _known_current.add((spark.sparkContext.applicationId, path, key))
     return summary
 
 
-def stored_tables(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> dict[str, DataFrame]:
+class StoredTables(Mapping):
+    """The stored tables by name, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._open = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = self._spark.read.parquet(table_dir(self._spark, self._root, name))
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
+def stored_tables(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> StoredTables:
     """The warehouse tables of ``root``, built at most once per application."""
     with _build_lock:
         if not _current(spark, root, _build_key(spark, rules)):
             _rebuild(spark, root, rules)
-    return {name: spark.read.parquet(table_dir(spark, root, name)) for name in TABLES}
+    return StoredTables(spark, root)
 
 
 def run_reports(
     spark: SparkSession,
     root: str,
-    reports: Mapping[str, Callable[[dict[str, DataFrame]], DataFrame]],
+    reports: Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]],
     folder: str,
     rules: StoreRules = StoreRules(),
 ) -> DataFrame:
@@ -92,7 +123,7 @@ def run_reports(
     """
     tables = stored_tables(spark, root, rules)
 
-    def run(item: tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> tuple[str, int]:
+    def run(item: tuple[str, Callable[[Mapping[str, DataFrame]], DataFrame]]) -> tuple[str, int]:
         name, report = item
         return name, publish(spark, report(tables), root, folder, name).count()
 
