@@ -59,3 +59,29 @@ def product_pair_affinity(E: DataFrame, min_orders: int = 5, rules: StoreRules =
 def frequent_itemsets(E: DataFrame, min_support: float = 0.01, rules: StoreRules = RULES) -> DataFrame:
     """Every product set on at least ``min_support`` of all orders."""
     return bk.frequent_itemsets(cut_lineage(baskets(E, rules)), min_support)
+
+
+def basket_category_pairs(E: DataFrame, min_orders: int = 5, rules: StoreRules = RULES) -> DataFrame:
+    """Category pairs bought on the same order, with support and lift: a
+    coarser, steadier view than product pairs. Lines without a category or
+    of the placeholder product are left out; every order counts in ``n``."""
+    keep = F.when(
+        (F.col("product_id") != rules.placeholder_product_id) & F.col("category_id").isNotNull(),
+        F.col("category_id"),
+    )
+    b = cut_lineage(E.groupBy("order_id").agg(F.collect_set(keep).alias("items")))
+    n = b.agg(F.count(F.lit(1))).scalar()
+    items = b.select("order_id", F.explode("items").alias("product_id"))
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    frequent = [r.product_id for r in counts.where(F.col("baskets") >= min_orders).select("product_id").collect()]
+    pairs = bk.pair_counts(items, frequent).where(F.col("pair_orders") >= min_orders)
+    ca = counts.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("__na"))
+    cb = counts.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("__nb"))
+    support = F.col("pair_orders") / n
+    return pairs.join(ca, "product_a").join(cb, "product_b").select(
+        F.col("product_a").alias("category_a"),
+        F.col("product_b").alias("category_b"),
+        "pair_orders",
+        support.alias("support"),
+        (support * n * n / (F.col("__na") * F.col("__nb"))).alias("lift"),
+    )

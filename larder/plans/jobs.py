@@ -423,6 +423,19 @@ def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     return pa.hourly_sales_profile(_e(spark, root))
 
 
+def sales_per_sqft_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = stored_tables(spark, root)
+    return pa.sales_per_sqft_monthly(t["enriched_lines"], t["locations"])
+
+
+def category_mix_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return pa.category_mix_by_site(_e(spark, root))
+
+
+def basket_category_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return bs.basket_category_pairs(_e(spark, root))
+
+
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     return bs.product_pair_affinity(_e(spark, root))
 

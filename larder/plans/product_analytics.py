@@ -141,3 +141,42 @@ def hourly_sales_profile(E: DataFrame) -> DataFrame:
         "trading_days",
         ratio("orders", "trading_days").alias("avg_orders_per_day"),
     )
+
+
+def sales_per_sqft_monthly(E: DataFrame, locations: DataFrame) -> DataFrame:
+    """Annualised sales per square foot by site and month.
+
+    Days in the period run from the month's first to its last sale at the
+    site, inclusive, so the partial months around the move between sites
+    are scaled by the days actually traded. Undated lines are left out.
+    """
+    g = (
+        E.where(F.col("order_date").isNotNull())
+        .groupBy("location_id", month_end("order_date").alias("month"))
+        .agg(
+            F.sum("sale_amount").alias("sales"),
+            (F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("days_in_period"),
+        )
+    )
+    sites = F.broadcast(locations.select("location_id", "sqft"))
+    annualized = F.try_multiply(ratio("sales", "days_in_period"), F.lit(365.0))
+    return g.join(sites, "location_id", "left").select(
+        "location_id",
+        "month",
+        "sales",
+        "days_in_period",
+        annualized.alias("annualized_sales"),
+        "sqft",
+        F.try_divide(annualized, F.col("sqft").cast("double")).alias("sales_per_sqft"),
+    )
+
+
+def category_mix_by_site(E: DataFrame) -> DataFrame:
+    """Each category's share of each site's sales, to compare assortments.
+
+    The per-site denominator is a window over the aggregated (site,
+    category) rows, one partition per site, never over lines.
+    """
+    g = E.groupBy("location_id", "category").agg(F.sum("sale_amount").alias("sales"))
+    site_total = F.sum("sales").over(Window.partitionBy("location_id"))
+    return g.select("location_id", "category", "sales", ratio(F.col("sales"), site_total).alias("share_of_site"))
