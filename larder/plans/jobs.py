@@ -432,6 +432,10 @@ def category_mix_by_site(spark: SparkSession, root: str) -> DataFrame:
     return pa.category_mix_by_site(_e(spark, root))
 
 
+def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return pa.refund_rate_by_product(_e(spark, root))
+
+
 def basket_category_pairs(spark: SparkSession, root: str) -> DataFrame:
     return bs.basket_category_pairs(_e(spark, root))
 

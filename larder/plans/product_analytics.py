@@ -180,3 +180,28 @@ def category_mix_by_site(E: DataFrame) -> DataFrame:
     g = E.groupBy("location_id", "category").agg(F.sum("sale_amount").alias("sales"))
     site_total = F.sum("sales").over(Window.partitionBy("location_id"))
     return g.select("location_id", "category", "sales", ratio(F.col("sales"), site_total).alias("share_of_site"))
+
+
+def refund_rate_by_product(E: DataFrame) -> DataFrame:
+    """Returns per product: lines and value sold back, as shares of the
+    product's lines and of its gross (non-negative) sales."""
+    is_return = F.col("sale_amount") < 0
+    g = E.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(is_return, 1).otherwise(0)).cast("bigint").alias("return_lines"),
+        F.coalesce(F.sum(F.when(~is_return, F.col("sale_amount"))), F.lit(0).cast(SUM_MONEY)).alias("gross_sales"),
+        F.coalesce(-F.sum(F.when(is_return, F.col("sale_amount"))), F.lit(0).cast(SUM_MONEY))
+        .cast(SUM_MONEY)
+        .alias("returned_value"),
+    )
+    return g.select(
+        "product_id",
+        "product_name",
+        "lines",
+        "return_lines",
+        "gross_sales",
+        "returned_value",
+        ratio("return_lines", "lines").alias("return_line_share"),
+        ratio("returned_value", "gross_sales").alias("return_value_share"),
+    )
