@@ -150,3 +150,12 @@ def test_report_run_writes_each_report(spark, sf001):
         direct = getattr(jobs, name)(spark, sf001)
         assert summary[name] == written.count()
         assert_same_rows(spark_rows(written, direct.columns), spark_rows(direct, direct.columns), label=name)
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf001, capsys):
+    jobs.monthly_sales(spark, sf001).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas, plan
+    fact = [s for s in schemas if "sale_amount" in s]
+    assert fact and all("product_name" not in s and "category" not in s for s in fact)
