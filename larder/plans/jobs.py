@@ -12,15 +12,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import approx as ax
-from larder.plans import catalog as cat
 from larder.plans import baskets as bs
+from larder.plans import catalog as cat
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
 from larder.plans import forecast as fc
-from larder.plans import product_analytics as pa
-from larder.plans import quality as qa
 from larder.plans import lines as ln
 from larder.plans import orders as od
+from larder.plans import product_analytics as pa
+from larder.plans import quality as qa
 from larder.plans import reports as rp
 from larder.plans import store
 from larder.plans.output import publish
@@ -51,14 +51,14 @@ def _e(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_orders(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw_tables(spark, root)
-    publish(spark, od.quarantined_headers(raw.order_headers), root, "quarantine", "order_headers")
+    publish(spark, od.quarantined_headers(raw.order_headers), root, "steps", "quarantine", "order_headers")
     return od.standardize_orders(raw.order_headers)
 
 
 def standardize_lines(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw_tables(spark, root)
     orders = od.standardize_orders(raw.order_headers)
-    publish(spark, ln.quarantined_lines(raw.order_lines, orders), root, "quarantine", "order_lines")
+    publish(spark, ln.quarantined_lines(raw.order_lines, orders), root, "steps", "quarantine", "order_lines")
     return ln.standardize_lines(raw.order_lines)
 
 
@@ -76,7 +76,7 @@ def stack_extracts(spark: SparkSession, root: str) -> DataFrame:
 def remove_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     kept, orphans = ln.remove_orphan_lines(w.lines_std, w.orders_std)
-    publish(spark, orphans, root, "orphan_order_ids")
+    publish(spark, orphans, root, "steps", "orphan_order_ids")
     return kept
 
 
