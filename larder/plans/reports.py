@@ -194,9 +194,9 @@ def category_share(E: DataFrame) -> DataFrame:
     g = E.groupBy("category").agg(_sales().alias("total_sales"), _pounds().alias("pounds"))
     all_sales, all_pounds = _scalar(g, "total_sales"), _scalar(g, "pounds")
     grouped = g.where(F.col("category").isNotNull())
-    total = grouped.agg(F.sum("total_sales").alias("total_sales"), F.sum("pounds").alias("pounds")).select(
-        F.lit(None).cast("string").alias("category"), F.lit(True).alias("is_total"), "total_sales", "pounds"
-    )
+    total = grouped.agg(
+        F.sum("total_sales").cast(SUM_MONEY).alias("total_sales"), F.sum("pounds").cast("decimal(20,4)").alias("pounds")
+    ).select(F.lit(None).cast("string").alias("category"), F.lit(True).alias("is_total"), "total_sales", "pounds")
     rows = grouped.select("category", F.lit(False).alias("is_total"), "total_sales", "pounds").unionByName(total)
     return rows.select(
         "category",
@@ -383,7 +383,7 @@ def weekday_profile(E: DataFrame, customer_type: str = RULES.retail) -> DataFram
     ).agg(
         F.sum("orders").alias("total_transaction_count"),
         F.count(F.lit(1)).alias("__days"),
-        F.sum("sales").alias("total_sales"),
+        F.sum("sales").cast(SUM_MONEY).alias("total_sales"),
     )
     return g.orderBy("__dow").select(
         "day_of_week",

@@ -1 +1,3 @@
-SELECT order_id, year(order_date) AS year, quarter(order_date) AS quarter, month(order_date) AS month, day(order_date) AS day FROM wh_orders
+SELECT order_id, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(month(order_date) AS INTEGER) AS month, CAST(day(order_date) AS INTEGER) AS day
+FROM wh_orders

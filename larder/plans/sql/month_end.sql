@@ -1 +1,2 @@
-SELECT order_id, last_day(order_date) AS month_end, dayofmonth(last_day(order_date)) AS days_in_month FROM wh_orders
+SELECT order_id, last_day(order_date) AS month_end, CAST(dayofmonth(last_day(order_date)) AS INTEGER) AS days_in_month
+FROM wh_orders
