@@ -101,3 +101,28 @@ def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     """
     df = cut_lineage(df)
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def map_groups(df: DataFrame, key: str, groups: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Run ``groups`` on tables that hold all rows of each of their integer keys, sorted by key.
+
+    Memory is bounded by a batch and the largest group, so split large groups before.
+    """
+
+    def run(batches):
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
+            keys = table[key].to_numpy()
+            # The last key may go on in the next batch.
+            done = int(keys.searchsorted(keys[-1]))
+            if done:
+                yield groups(table.slice(0, done))
+            rest = table.slice(done)
+        if rest is not None:
+            yield groups(rest)
+
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from larder.llm.common import map_rows, read_documents
+from larder.llm.common import map_groups, map_rows, read_documents
 from larder.llm.components import components, forest
 from larder.session import cut_lineage
 
@@ -156,24 +156,12 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     dealt = sent.join(large, "key", "left").withColumn("block", F.coalesce(block, F.lit(0))).withColumn("other", other)
     dealt = dealt.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "simhash", "id")
 
-    def run(batches):
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            keys = table["key"].to_numpy()
-            # The last key may go on in the next batch.
-            done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield links_of(table.slice(0, done))
-            rest = table.slice(done).combine_chunks()
-        if rest is not None:
-            yield links_of(rest)
-
     def links_of(table):
         own = (table[c].to_numpy() for c in ("key", "simhash", "id"))
         a, b = _linked(*own, distance)
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    return map_groups(dealt, "key", links_of, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
