@@ -1,7 +1,7 @@
 """Document quality from text and site together, by hierarchical empirical Bayes.
 
-Two logistic classifiers read the text: one for quality, one for toxicity. A
-document's site then corrects its score: every host has a mean score that is
+A logistic classifier reads the text and says how likely it is of good quality and
+not toxic. A document's site then corrects its score: every host has a mean score that is
 shrunk towards the mean of all documents, and every path one that is shrunk
 towards its host's. The fewer documents a site has, the more it is shrunk; how
 much follows from how far sites really differ.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from larder.session import cut_lineage
 
 #: Labelled documents that the classifiers learn from, at most.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 16
+#: Words that count: the most frequent ones, each in so many labelled documents at least.
+TERMS, LEAST_DOCUMENTS = 1 << 14, 5
+ROUNDS = 30
 
 
 def _traits(documents: DataFrame) -> DataFrame:
@@ -39,29 +41,25 @@ def _traits(documents: DataFrame) -> DataFrame:
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
-    """Learn quality and toxicity from at most ``rows`` labelled documents, picked by hash of their id.
+    """Learn from at most ``rows`` labelled documents, picked by hash of their id.
 
-    None if the labels don't hold both a good and a bad example of each.
+    Good documents have ``quality`` 1 and ``toxic`` 0. None if the labels don't
+    hold both good and bad examples.
     """
     picked = labels.where("quality is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    picked = picked.select("doc_id", F.col("quality").cast("double").alias("_quality"), F.col("toxic").cast("double").alias("_toxic"))
-    known = cut_lineage(_traits(documents.select("doc_id", "text").join(picked, "doc_id")))
-    kinds = known.agg(F.count_distinct("_quality"), F.count_distinct("_toxic")).first()
-    if min(kinds) < 2:
+    picked = picked.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double").alias("_good"))
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    known = cut_lineage(_traits(documents.select("doc_id", "text").join(picked, "doc_id")).repartition(tasks))
+    if known.agg(F.count_distinct("_good")).first()[0] < 2:
         return None
-    parts = [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, toLowercase=False),
-        HashingTF(inputCol="_words", outputCol="_terms", numFeatures=FEATURES, binary=True),
-        VectorAssembler(inputCols=["_terms", "_variety", "_capitals", "_symbols"], outputCol="_features"),
-    ]
-    for target in ("_quality", "_toxic"):
-        parts.append(
-            LogisticRegression(
-                featuresCol="_features", labelCol=target, probabilityCol=f"{target}_p", rawPredictionCol=f"{target}_r",
-                predictionCol=f"{target}_c", regParam=0.002, maxIter=40,
-            )
-        )
-    return Pipeline(stages=parts).fit(known)
+    return Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, toLowercase=False),
+            CountVectorizer(inputCol="_words", outputCol="_terms", vocabSize=TERMS, minDF=LEAST_DOCUMENTS, binary=True),
+            VectorAssembler(inputCols=["_terms", "_variety", "_capitals", "_symbols"], outputCol="_features"),
+            LogisticRegression(featuresCol="_features", labelCol="_good", probabilityCol="_chances", regParam=0.004, elasticNetParam=1.0, maxIter=ROUNDS),
+        ]
+    ).fit(known)
 
 
 def _logit(p: Column) -> Column:
@@ -108,8 +106,7 @@ def classify(documents: DataFrame, model: PipelineModel | None, host: Column, pa
     if model is None:
         scored = traits.withColumn("text_score", F.lit(0.5))
     else:
-        good = vector_to_array("_quality_p")[1] * (1 - vector_to_array("_toxic_p")[1])
-        scored = model.transform(traits).withColumn("text_score", good)
+        scored = model.transform(traits).withColumn("text_score", vector_to_array("_chances")[1])
     scored = cut_lineage(scored.select("doc_id", "host", "path", "text_score"))
     sites = site_posteriors(scored).select(F.col("host").alias("_host"), F.col("path").alias("_path"), "site_score", "everywhere")
     same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
