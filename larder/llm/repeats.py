@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.common import arrow_schema, map_groups, read_documents
+from larder.llm.common import arrow_schema, map_groups, read_documents, stored
 from larder.llm.rolling import anchored_runs, substring_hashes
-from larder.session import cut_lineage
 
 LENGTH = 200
 #: Different runs of one anchor that are compared in one task; beyond, their strings are shuffled.
