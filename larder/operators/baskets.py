@@ -1,74 +1,29 @@
-"""Market-basket operators: item counts, pair co-occurrence, frequent sets.
+"""Market-basket operators: pair co-occurrence and frequent sets.
 
-Pair counts never materialise one row per pair per order. Each task turns
-its baskets into a 0/1 matrix over the frequent items and multiplies it by
-its own transpose (numpy), so a task emits at most one row per item pair it
-saw, already summed; Spark then adds the per-task partial counts. Shuffle
-volume is bounded by (tasks x item pairs), not by basket sizes, and the
-hot item or the largest order costs matrix width, not rows.
+Pairs come from each order's sorted item array and are summed by task before
+they are shuffled. Items below the support threshold are dropped first, so a
+basket's pairs are only those that can reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.ml.fpm import FPGrowth
-
-# Orders folded into one matrix product at a time inside a task.
-CHUNK_ORDERS = 4096
-# Widest item vocabulary handled with dense per-task matrices.
-MAX_DENSE_ITEMS = 8192
-
 
-def _pair_counts_in_task(items: np.ndarray, order_col: str, item_col: str):
-    """A ``mapInPandas`` function: co-occurrence counts of the task's baskets."""
-    index = {int(v): i for i, v in enumerate(items)}
-    m = len(items)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((m, m), dtype=np.int64)
-        frames = [b[[order_col, item_col]] for b in batches]
-        if frames:
-            data = pd.concat(frames, ignore_index=True)
-            cols = data[item_col].map(index)
-            data = data.assign(__c=cols).dropna(subset=["__c"])
-            codes, _ = pd.factorize(data[order_col])
-            item_codes = data["__c"].to_numpy(dtype=np.int64)
-            for start in range(0, (codes.max() + 1) if len(codes) else 0, CHUNK_ORDERS):
-                sel = (codes >= start) & (codes < start + CHUNK_ORDERS)
-                x = np.zeros((CHUNK_ORDERS, m), dtype=np.float32)
-                x[codes[sel] - start, item_codes[sel]] = 1.0
-                counts += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(counts, k=1))
-        yield pd.DataFrame({"product_a": items[a], "product_b": items[b], "pair_orders": counts[a, b]})
-
-    return run
-
-
-def pair_counts(baskets: DataFrame, frequent_items: list[int], order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
+def pair_counts(baskets: DataFrame, frequent: DataFrame, order_col: str = "order_id", item_col: str = "product_id") -> DataFrame:
     """``product_a < product_b, pair_orders``: baskets holding both items.
 
-    ``baskets`` holds distinct (order, item) rows. Only ``frequent_items``
-    can pair (an item on fewer baskets than a pair threshold cannot be in a
-    pair above it); the list is bounded by the product catalogue and is
-    shipped to tasks inside the function closure.
+    ``baskets`` holds distinct (order, item) rows; ``frequent`` names the items
+    that may pair, once each. An item on fewer baskets than a pair threshold
+    cannot be in a pair above it.
     """
-    if len(frequent_items) > MAX_DENSE_ITEMS:
-        raise ValueError(
-            f"{len(frequent_items)} frequent items exceed the dense co-occurrence limit of {MAX_DENSE_ITEMS}; "
-            "raise the support threshold"
-        )
-    items = np.array(sorted(int(i) for i in frequent_items), dtype=np.int64)
-    schema = "product_a bigint, product_b bigint, pair_orders bigint"
-    if len(items) < 2:
-        return baskets.sparkSession.createDataFrame([], schema)
-    grouped = baskets.where(F.col(item_col).isin([int(i) for i in items])).repartition(order_col)
-    partial = grouped.mapInPandas(_pair_counts_in_task(items, order_col, item_col), schema)
-    return partial.groupBy("product_a", "product_b").agg(F.sum("pair_orders").alias("pair_orders"))
+    kept = baskets.join(frequent.select(item_col), item_col)
+    items = kept.groupBy(order_col).agg(F.array_sort(F.collect_list(item_col)).alias("items"))
+    later = lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    pairs = items.where(F.size("items") > 1).select(F.explode(F.flatten(F.transform("items", later))).alias("pair"))
+    return pairs.groupBy("pair.product_a", "pair.product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
 
 
 def frequent_itemsets(transactions: DataFrame, min_support: float, items_col: str = "items") -> DataFrame:

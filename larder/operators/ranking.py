@@ -52,7 +52,7 @@ def rank_below(
     as_double = values.withColumn("__v", F.col(value).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = as_double.approxQuantile("__v", probs, relative_error) if buckets > 1 else []
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = [float("-inf")] + (sorted(set(cuts)) or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b", handleInvalid="keep").transform(as_double)
     in_bucket = Window.partitionBy("__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("__local", F.coalesce(F.sum("__n").over(in_bucket), F.lit(0)))

@@ -63,15 +63,15 @@ def update_from_join(
     """Copy ``source`` columns onto matching rows of ``df``.
 
     ``assignments`` maps a target column to a source column. ``source`` must
-    hold each key once, so that no row of ``df`` is multiplied; rows without
-    a match keep their values.
+    hold each key once: a matched key that it repeats stops the job with an
+    error. Rows without a match keep their values.
     """
     keys = list(keys)
-    renamed = source.select(
-        *keys,
-        F.lit(True).alias("__matched"),
-        *[F.col(src).alias(f"__src_{target}") for target, src in assignments.items()],
-    )
+    repeated = F.raise_error("update_from_join: the source repeats a key").cast("boolean")
+    renamed = source.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.first(src).alias(f"__src_{target}") for target, src in assignments.items()],
+    ).withColumn("__matched", F.when(F.col("__rows") > 1, repeated).otherwise(True))
     joined = df.join(renamed, keys, "left")
     out = joined.withColumns(
         {
@@ -79,4 +79,4 @@ def update_from_join(
             for target in assignments
         }
     )
-    return out.drop("__matched", *[f"__src_{t}" for t in assignments])
+    return out.drop("__matched", "__rows", *[f"__src_{t}" for t in assignments])

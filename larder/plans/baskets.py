@@ -33,13 +33,13 @@ def product_pair_affinity(E: DataFrame, min_orders: int = 5, rules: StoreRules =
     confidence both ways and lift.
 
     The baskets are checkpointed once; the basket count, the item counts,
-    the frequent-item list and the pair counts all read that copy.
+    the frequent items and the pair counts all read that copy.
     """
     b = cut_lineage(baskets(E, rules))
     n = b.agg(F.count(F.lit(1))).scalar()
     items = b.select("order_id", F.explode("items").alias("product_id"))
     counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = [r.product_id for r in counts.where(F.col("baskets") >= min_orders).select("product_id").collect()]
+    frequent = counts.where(F.col("baskets") >= min_orders)
     pairs = bk.pair_counts(items, frequent).where(F.col("pair_orders") >= min_orders)
     ca = counts.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("__na"))
     cb = counts.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("__nb"))
@@ -73,7 +73,7 @@ def basket_category_pairs(E: DataFrame, min_orders: int = 5, rules: StoreRules =
     n = b.agg(F.count(F.lit(1))).scalar()
     items = b.select("order_id", F.explode("items").alias("product_id"))
     counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = [r.product_id for r in counts.where(F.col("baskets") >= min_orders).select("product_id").collect()]
+    frequent = counts.where(F.col("baskets") >= min_orders)
     pairs = bk.pair_counts(items, frequent).where(F.col("pair_orders") >= min_orders)
     ca = counts.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("__na"))
     cb = counts.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("__nb"))

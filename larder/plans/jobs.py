@@ -57,8 +57,7 @@ def standardize_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_lines(spark: SparkSession, root: str) -> DataFrame:
     raw = load_raw_tables(spark, root)
-    orders = od.standardize_orders(raw.order_headers)
-    publish(spark, ln.quarantined_lines(raw.order_lines, orders), root, "steps", "quarantine", "order_lines")
+    publish(spark, ln.unstandard_lines(raw.order_lines), root, "steps", "quarantine", "order_lines")
     return ln.standardize_lines(raw.order_lines)
 
 

@@ -44,7 +44,8 @@ RAW_LINE_COLUMNS = [
 
 def classify_lines(lines: DataFrame, orders_std: DataFrame, anonymous: str | None = None) -> DataFrame:
     """Every distinct raw line with an order number, its copies, its fate
-    (``kept``, ``orphan`` for no header, or ``missing_amount``) and its
+    (``kept``, ``orphan`` for no header, ``missing_amount``, or
+    ``amount_out_of_range`` for one that the money type cannot hold) and its
     order's known ``customer_id``.
 
     Copies of a line share its ``line_id`` and ``order_id``, so lines are
@@ -65,7 +66,8 @@ def classify_lines(lines: DataFrame, orders_std: DataFrame, anonymous: str | Non
     headers = orders_std.select("order_id", customer.alias("customer_id"), F.lit(True).alias("__has_header"))
     fate = (
         F.when(F.col("__has_header").isNull(), F.lit("orphan"))
-        .when(to_money("total_price").isNull(), F.lit("missing_amount"))
+        .when(F.col("total_price").isNull(), F.lit("missing_amount"))
+        .when(to_money("total_price").isNull(), F.lit("amount_out_of_range"))
         .otherwise(F.lit("kept"))
     )
     return counted.join(headers, "order_id", "left").select(
@@ -81,7 +83,7 @@ def lines_from_classified(classified: DataFrame, with_customer: bool = False) ->
 
 def quarantine_from_classified(lines: DataFrame, classified: DataFrame) -> DataFrame:
     """Raw line rows left out of the line table, with the reason:
-    ``missing_order_id``, ``repeated_row``, ``orphan`` or ``missing_amount``."""
+    ``missing_order_id``, ``repeated_row``, or its fate."""
     missing = lines.where(F.col("order_id").isNull()).select(*RAW_LINE_COLUMNS).withColumn(
         "reason", F.lit("missing_order_id")
     )
@@ -100,6 +102,20 @@ def quarantined_lines(lines: DataFrame, orders_std: DataFrame) -> DataFrame:
     return quarantine_from_classified(lines, classify_lines(lines, orders_std))
 
 
+def unstandard_lines(lines: DataFrame) -> DataFrame:
+    """Raw line rows that ``standardize_lines`` drops: those without an order number, and repeats."""
+    missing = lines.where(F.col("order_id").isNull()).select(*RAW_LINE_COLUMNS, F.lit("missing_order_id").alias("reason"))
+    others = [c for c in RAW_LINE_COLUMNS if c not in ("order_id", "line_id")]
+    copies = (
+        lines.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "line_id")
+        .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+    )
+    return missing.unionByName(copies.select(*RAW_LINE_COLUMNS, F.lit("repeated_row").alias("reason")))
+
+
 def remove_orphan_lines(lines_std: DataFrame, orders_std: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, orphan_order_ids)``: lines whose order exists, and the order
     number of every removed line (one entry per removed line)."""

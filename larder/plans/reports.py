@@ -56,22 +56,20 @@ def _scalar(groups: DataFrame, column: str) -> Column:
 def annual_summary(E: DataFrame) -> DataFrame:
     """Yearly totals plus a grand total row with its own distinct counts.
 
-    ``rollup`` computes the year rows and the total in one aggregation, so
-    the total's distinct counts are taken over all lines, never summed.
+    The total is an aggregate of its own over all lines, never a sum of the
+    years' distinct counts, and exists even without any line.
     """
-    g = (
-        E.withColumn("year", F.year("order_date"))
-        .rollup("year")
-        .agg(
-            F.grouping("year").alias("__g"),
-            _sales().alias("sales"),
-            _pounds().alias("pounds_sold"),
-            _orders().alias("transaction_count"),
-            F.countDistinct("customer_id").alias("known_customer_count"),
-            F.countDistinct("product_id").alias("unique_product_count"),
-            F.countDistinct("line_id").alias("transaction_line_count"),
-        )
-    )
+    figures = [
+        _sales().alias("sales"),
+        _pounds().alias("pounds_sold"),
+        _orders().alias("transaction_count"),
+        F.countDistinct("customer_id").alias("known_customer_count"),
+        F.countDistinct("product_id").alias("unique_product_count"),
+        F.count("line_id").alias("transaction_line_count"),  # line numbers are unique
+    ]
+    years = E.groupBy(F.year("order_date").alias("year")).agg(*figures).withColumn("__g", F.lit(0))
+    total = E.agg(*figures).select(F.lit(None).cast("int").alias("year"), "*", F.lit(1).alias("__g"))
+    g = years.unionByName(total)
     return g.select(
         "year",
         (F.col("__g") == 1).alias("is_total"),

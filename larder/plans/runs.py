@@ -28,20 +28,20 @@ def _summary(spark: SparkSession, counts: Mapping[str, int], label: str) -> Data
     return literal_table(spark, [(k, int(v)) for k, v in counts.items()], f"{label} string, rows bigint")
 
 
-def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> DataFrame:
+def build_warehouse(spark: SparkSession, root: str, rules: StoreRules = StoreRules(), folder: tuple[str, ...] = ()) -> DataFrame:
     """Build every warehouse table from the raw extracts under ``root``.
 
     Writes orders, lines, customers, products, subcategories, categories,
     locations and the enriched sales lines, plus the quarantined raw rows
     and the orphan order numbers. Returns one row per written table with
-    its row count.
+    its row count. ``folder`` names the sub-folder of the warehouse to write to.
     """
     raw = load_raw_tables(spark, root)
     small = catalogue_is_small(raw, rules.broadcast_row_limit)
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame, *path: str) -> DataFrame:
-        written[name] = publish(spark, df, root, *(path or (name,)))
+        written[name] = publish(spark, df, root, *folder, *(path or (name,)))
         return written[name]
 
     # Each raw table is classified once (one shuffle by order) and staged;

@@ -1,7 +1,4 @@
-SELECT order_id,
-       CASE WHEN month(order_date) IN (1, 2, 3) THEN CAST(year(order_date) AS VARCHAR) || '-Q1'
-            WHEN month(order_date) IN (4, 5, 6) THEN CAST(year(order_date) AS VARCHAR) || '-Q2'
-            WHEN month(order_date) IN (7, 8, 9) THEN CAST(year(order_date) AS VARCHAR) || '-Q3'
-            WHEN month(order_date) IN (10, 11, 12) THEN CAST(year(order_date) AS VARCHAR) || '-Q4'
-            ELSE 'AssignCohort' END AS quarter_label
-FROM wh_orders
+SELECT line_id,
+       CASE WHEN sale_amount < 0 THEN 'returned' WHEN sale_amount = 0 THEN 'free'
+            WHEN sale_amount >= 25 THEN 'costly' ELSE 'usual' END AS price_band
+FROM enriched_lines

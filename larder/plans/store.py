@@ -1,17 +1,21 @@
 """The stored warehouse that reports read.
 
-Reports do not rebuild the warehouse from the extracts: the first report of
-a Spark application builds every table once (``runs.build_warehouse``),
-writes them to the shared folder with a build marker, and every later
-report of that application scans the stored tables, with column pruning and
-predicate pushdown into Parquet. A new application, or other rules,
-rebuild the tables, so a report never reads a build of other inputs.
+Reports do not rebuild the warehouse from the extracts. The first report
+builds every table once and later reports, of any application, scan the
+stored tables, with column pruning and predicate pushdown into Parquet.
+
+A build belongs to its inputs: the rules and the names, sizes and times of
+the extract files. Changed extracts get a build of their own. Each build has a
+new folder and is published, by a marker that names the folder, when its last
+table is written. A build that stopped part way is therefore never read, and
+running reports keep the tables they opened.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,6 +26,8 @@ from larder.plans import reports as rp
 from larder.plans import runs
 from larder.plans.output import publish, table_dir
 from larder.plans.rules import StoreRules
+from larder.sources.extracts import table_path
+from larder.sources.schemas import RAW_SCHEMAS
 from larder.sources.tables import literal_table
 
 TABLES = (
@@ -36,29 +42,29 @@ TABLES = (
 )
 
 _build_lock = threading.Lock()
-# Builds this process has made or verified: (application, warehouse folder, key).
-_known_current: set[tuple[str, str, str]] = set()
 # Reports of one run submitted to Spark at the same time.
 REPORT_THREADS = 4
 
 
-def _build_key(spark: SparkSession, rules: StoreRules) -> str:
-    digest = hashlib.sha1(repr(rules).encode()).hexdigest()[:16]
-    return f"{spark.sparkContext.applicationId}:{digest}"
+def _build_key(spark: SparkSession, root: str, rules: StoreRules) -> str:
+    """Digest of the rules and of every extract file's path, size and time."""
+    files, fs = [], spark._jvm.org.apache.hadoop.fs
+    for name in RAW_SCHEMAS:
+        path = fs.Path(table_path(root, name))
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([repr(rules), *sorted(files)]).encode()).hexdigest()[:20]
 
 
-def _current(spark: SparkSession, root: str, key: str) -> bool:
-    marker = table_dir(spark, root, "_build")
-    if (spark.sparkContext.applicationId, marker, key) in _known_current:
-        return True
+def _published(spark: SparkSession, root: str, key: str) -> str | None:
+    """Folder of the finished build of these inputs, if there is one."""
     try:
-        rows = spark.read.parquet(marker).collect()
+        rows = spark.read.parquet(table_dir(spark, root, "published", key)).collect()
     except AnalysisException:
-        return False
-    if len(rows) == 1 and rows[0]["build_key"] == key:
-        _known_current.add((spark.sparkContext.applicationId, marker, key))
-        return True
-    return False
+        return None
+    return rows[0]["build"] if rows else None
 
 
 def rebuild(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> DataFrame:
@@ -71,26 +77,25 @@ def rebuild(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) ->
 
 
 def _rebuild(spark: SparkSession, root: str, rules: StoreRules) -> DataFrame:
-    path = table_dir(spark, root, "_build")
-    _known_current.difference_update({k for k in _known_current if k[1] == path})
-    summary = runs.build_warehouse(spark, root, rules)
-    key = _build_key(spark, rules)
-    literal_table(spark, [(key,)], "build_key string").coalesce(1).write.mode("overwrite").parquet(path)
-    _known_current.add((spark.sparkContext.applicationId, path, key))
+    key = _build_key(spark, root, rules)
+    build = f"{key}-{uuid.uuid4().hex[:8]}"
+    summary = runs.build_warehouse(spark, root, rules, folder=("builds", build))
+    marker = literal_table(spark, [(build,)], "build string").coalesce(1)
+    marker.write.mode("overwrite").parquet(table_dir(spark, root, "published", key))
     return summary
 
 
 class StoredTables(Mapping):
     """The stored tables by name, each opened on first use."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root, self._open = spark, root, {}
+    def __init__(self, spark: SparkSession, root: str, build: str):
+        self._spark, self._root, self._build, self._open = spark, root, build, {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
         if name not in self._open:
-            self._open[name] = self._spark.read.parquet(table_dir(self._spark, self._root, name))
+            self._open[name] = self._spark.read.parquet(table_dir(self._spark, self._root, "builds", self._build, name))
         return self._open[name]
 
     def __iter__(self):
@@ -101,11 +106,12 @@ class StoredTables(Mapping):
 
 
 def stored_tables(spark: SparkSession, root: str, rules: StoreRules = StoreRules()) -> StoredTables:
-    """The warehouse tables of ``root``, built at most once per application."""
+    """The warehouse tables of ``root``, built if these extracts and rules have no build yet."""
     with _build_lock:
-        if not _current(spark, root, _build_key(spark, rules)):
+        key = _build_key(spark, root, rules)
+        if _published(spark, root, key) is None:
             _rebuild(spark, root, rules)
-    return StoredTables(spark, root)
+        return StoredTables(spark, root, _published(spark, root, key))
 
 
 def run_reports(

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.sources.schemas import RAW_SCHEMAS
@@ -33,7 +34,8 @@ def read_extract(
     ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header row, as the
     register exports do, timestamps in ``timestamp_format`` and NULL as
     ``null_value`` (an unquoted empty field by default). Values are kept as
-    exported, surrounding blanks included.
+    exported, surrounding blanks included. A CSV header that lacks a column or
+    has them in another order stops the job with an error.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -41,6 +43,7 @@ def read_extract(
     if fmt == "csv":
         return (
             reader.option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "PERMISSIVE")
             .option("timestampNTZFormat", timestamp_format)
             .option("ignoreLeadingWhiteSpace", False)
@@ -64,6 +67,29 @@ def read_csv(
     return read_extract(spark, paths, schema, fmt="csv", timestamp_format=timestamp_format, null_value=null_value)
 
 
+def split_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, null_value: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """Good rows of CSV files, and the malformed ones with their text in ``malformed``.
+
+    A row is malformed if a value doesn't have its column's type or if it has
+    too few or too many fields.
+    """
+    marked = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
+    reader = spark.read.option("columnNameOfCorruptRecord", "malformed")
+    rows = (
+        reader.schema(marked)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("nullValue", null_value)
+        .csv([paths] if isinstance(paths, str) else list(paths))
+    )
+    # Spark checks only the fields that a query reads, so the filter reads them all.
+    rows = rows.where(F.concat_ws("", *[F.col(c).cast("string") for c in schema.names]) >= "")
+    return rows.where("malformed is null").drop("malformed"), rows.where("malformed is not null")
+
+
 def stack_extracts(
     spark: SparkSession,
     paths: Iterable[str],

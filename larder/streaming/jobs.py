@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,7 +166,17 @@ def streaming_daily_sales(
             .parquet(updates)
         )
 
-    run(spark, headers_dir, lines_dir, catalog_root, state_dir, "daily_sales", on_merge=refresh)
+    def catch_up(w: IncrementalWarehouse, _seq: int | None = None) -> None:
+        """Refresh every merged batch without an update, such as one merged just before a stop."""
+        merged = {r.batch_seq for r in w.table("ledger").select("batch_seq").collect()}
+        try:
+            done = {r.batch_seq for r in spark.read.parquet(updates).select("batch_seq").distinct().collect()}
+        except AnalysisException:
+            done = set()
+        for seq in sorted(merged - done):
+            refresh(w, seq)
+
+    catch_up(run(spark, headers_dir, lines_dir, catalog_root, state_dir, "daily_sales", on_merge=catch_up))
     log = spark.read.parquet(updates)
     return latest(log, "order_date").where(F.col("orders") > 0).select("order_date", "orders", "sales")
 
