@@ -26,14 +26,14 @@ class LongestMatch(dict):
     """Number of tokens of a word, by longest match from the left; remembers words seen.
 
     Tokens that end in ``end`` match at a word's end only, as vocabularies with
-    word ends have it. A word with a character that no token covers is one
+    word ends have it; after any other token, the word's end costs nothing. A word with a character that no token covers is one
     unknown token.
     """
 
     def __init__(self, tokens, end: str = "</w>"):
         super().__init__()
         children, final, frontier = [{}], [False], [0]
-        for token in tokens:
+        for token in [*tokens, END]:
             node = 0
             for char in token[: -len(end)] + END if token.endswith(end) and token != end else token:
                 if char not in children[node]:
@@ -47,7 +47,7 @@ class LongestMatch(dict):
             for char, child in children[node].items():
                 frontier.append(child)
                 if final[child]:
-                    link[child], popped[child] = 0, 1
+                    link[child], popped[child] = 0, int(child != children[0][END])
                     continue
                 back, count = link[node], popped[node]
                 while back is not None and char not in children[back]:
