@@ -1,11 +1,11 @@
 """Monthly sales forecast, overall and per category.
 
 Each series (the store total and every category) is one group of monthly
-totals, one row per month; a pandas function fits it inside its task with
-numpy least squares: a linear trend plus month-of-year effects when the
-history covers two full years, trend only otherwise. The fact itself is
-reduced to monthly totals by Spark first, so a group never holds more rows
-than months of history.
+totals, one row per month. A pandas function fits the same model to every
+series, however short: a level, a yearly trend and an effect of each month of
+the year. Trend and effects are shrunk towards zero, so they count for little
+until the history supports them. Spark reduces the fact to monthly totals
+first, so a group never holds more rows than months of history.
 """
 
 from __future__ import annotations
@@ -24,49 +24,39 @@ SCHEMA = (
 )
 
 
+#: How strongly a yearly trend and the months' effects are shrunk, in months of evidence.
+SHRINKAGE = 1.0
+
+
+def _design(months: np.ndarray, last: int) -> np.ndarray:
+    """Level, years since the last month of history, and month of the year."""
+    return np.column_stack([np.ones(len(months)), (months - last) / 12, (months % 12)[:, None] == np.arange(12)])
+
+
 def _fit(horizon: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        months = pd.to_datetime(pdf["month"])
-        y = pdf["sales"].astype(float).to_numpy()
-        t = (months.dt.year * 12 + months.dt.month).to_numpy()
-        t0 = t[0]
-        n = len(y)
-        seasonal = n >= 24
-        future_t = np.arange(t[-1] + 1, t[-1] + 1 + horizon)
-
-        def design(tt: np.ndarray) -> np.ndarray:
-            cols = [np.ones(len(tt)), (tt - t0).astype(float)]
-            if seasonal:
-                moy = (tt - 1) % 12
-                cols += [(moy == m).astype(float) for m in range(1, 12)]
-            return np.column_stack(cols)
-
-        if n >= 2:
-            coef, *_ = np.linalg.lstsq(design(t), y, rcond=None)
-            fitted = design(t) @ coef
-            dof = max(n - len(coef), 1)
-            sd = float(np.sqrt(np.sum((y - fitted) ** 2) / dof))
-            pred = design(future_t) @ coef
-            method = "trend+season" if seasonal else "trend"
-        else:
-            sd = 0.0
-            pred = np.repeat(y[-1] if n else 0.0, horizon)
-            method = "last value"
-        years, mon = (future_t - 1) // 12, (future_t - 1) % 12 + 1
-        month_ends = [
-            (pd.Timestamp(year=int(a), month=int(b), day=1) + pd.offsets.MonthEnd(0)).date()
-            for a, b in zip(years, mon)
-        ]
+    def run(history: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("month")
+        dates = pd.DatetimeIndex(history["month"])
+        months = (dates.year * 12 + dates.month - 1).to_numpy()
+        sales = history["sales"].to_numpy(float)
+        known = _design(months, months[-1])
+        penalty = SHRINKAGE * np.eye(known.shape[1])
+        penalty[0, 0] = 0
+        solve = np.linalg.solve(known.T @ known + penalty, known.T)
+        weights = solve @ sales
+        freedom = max(len(sales) - np.trace(known @ solve), 1)
+        spread = 1.96 * np.sqrt(np.sum((sales - known @ weights) ** 2) / freedom)
+        ahead = months[-1] + 1 + np.arange(horizon)
+        expected = _design(ahead, months[-1]) @ weights
         return pd.DataFrame(
             {
-                "series": pdf["series"].iloc[0],
-                "month": month_ends,
-                "forecast_sales": pred,
-                "lower_sales": pred - 1.96 * sd,
-                "upper_sales": pred + 1.96 * sd,
-                "method": method,
-                "history_months": n,
+                "series": history["series"].iloc[0],
+                "month": pd.date_range(dates[-1] + pd.offsets.MonthEnd(1), periods=horizon, freq="ME").date,
+                "forecast_sales": expected,
+                "lower_sales": expected - spread,
+                "upper_sales": expected + spread,
+                "method": "shrunken trend and season",
+                "history_months": len(sales),
             }
         )
 
@@ -87,7 +77,12 @@ def monthly_series(E: DataFrame) -> DataFrame:
     return by_category.unionByName(total)
 
 
+def forecast(series: DataFrame, horizon: int = 6) -> DataFrame:
+    """The next ``horizon`` months of every ``series`` of monthly ``sales``, with a 95% band."""
+    sales = series.where("sales is not null").withColumn("sales", F.col("sales").cast("double"))
+    return sales.groupBy("series").applyInPandas(_fit(horizon), SCHEMA)
+
+
 def sales_forecast(E: DataFrame, horizon: int = 6) -> DataFrame:
-    """Next ``horizon`` months of sales per series, with a 95% band."""
-    series = monthly_series(E).withColumn("sales", F.col("sales").cast("double"))
-    return series.groupBy("series").applyInPandas(_fit(horizon), SCHEMA)
+    """Next ``horizon`` months of sales, for the store and each category."""
+    return forecast(monthly_series(E), horizon)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions import month_end
 from larder.operators.ranking import rank_below
 from larder.plans import jobs
+from larder.plans.forecast import forecast
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,22 @@ def test_sales_forecast_shape(spark, sf001):
     for s in series:
         assert sum(1 for r in rows if r.series == s) == 6
     assert all(r.lower_sales <= r.forecast_sales <= r.upper_sales for r in rows)
+
+
+def test_forecast_predicts_held_out_months_at_every_length(spark):
+    """A known level, trend and December peak, cut after each number of months."""
+    months = [(2017 + k // 12, k % 12 + 1) for k in range(60)]
+    sales = [1000 + 5 * k + (300 if month == 12 else 0) for k, (_, month) in enumerate(months)]
+    lengths = range(1, 55)
+    rows = [(str(n), f"{y}-{m:02}-01", float(v)) for n in lengths for (y, m), v in list(zip(months, sales))[:n]]
+    history = spark.createDataFrame(rows, "series string, month string, sales double").selectExpr("series", "last_day(month) AS month", "sales")
+    found = {n: [] for n in lengths}
+    for r in forecast(history).orderBy("series", "month").collect():
+        found[int(r.series)].append((r.month.year, r.month.month, r.forecast_sales))
+        assert r.lower_sales <= r.forecast_sales <= r.upper_sales
+    errors = {}
+    for n, ahead in found.items():
+        assert [(y, m) for y, m, _ in ahead] == months[n : n + 6]
+        errors[n] = max(abs(f - v) / v for (_, _, f), v in zip(ahead, sales[n:]))
+    assert max(errors.values()) < 0.35
+    assert max(errors[n] for n in lengths if n >= 36) < 0.08
