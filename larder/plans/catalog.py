@@ -76,7 +76,7 @@ def type_subcategories(subcategories_raw: DataFrame) -> DataFrame:
 def revise_subcategories(
     subcategories: DataFrame, products: DataFrame, rules: StoreRules = StoreRules()
 ) -> tuple[DataFrame, DataFrame]:
-    """Hand edits: new subcategories, product moves, subcategory moves.
+    """Hand edits: new and renamed subcategories, product moves, subcategory moves.
 
     Returns ``(subcategories, products)`` after the edits. Unlisted rows are
     unchanged, a NULL category included.
@@ -88,6 +88,9 @@ def revise_subcategories(
             spark, list(rules.new_subcategories), "subcategory_id bigint, subcategory string, category_id bigint"
         )
         subs = subs.unionByName(added)
+    renamed = _lookup(rules.subcategory_renames, F.col("subcategory_id"), T.StringType())
+    if renamed is not None:
+        subs = subs.withColumn("subcategory", F.coalesce(renamed, F.col("subcategory")))
     subs = subs.withColumn("category_id", _remap("category_id", rules.subcategory_moves, by="subcategory_id"))
     prods = products.withColumn("subcategory_id", _remap("subcategory_id", rules.product_moves, by="product_id"))
     return subs, prods
@@ -142,6 +145,8 @@ def pricing_type(
     each = F.col("category").isin(list(rules.each_categories))
     if rules.each_product_ids:
         each = each | F.col("product_id").isin(list(rules.each_product_ids))
+    for first, last in rules.each_product_ranges:
+        each = each | F.col("product_id").between(first, last)
     for fragment in rules.each_name_fragments:
         each = each | contains_ci("product_name", fragment)
     return p.select(

@@ -38,6 +38,8 @@ class StoreRules:
     each_categories: tuple[str, ...] = ("Accessories", "Containers", "Events", "Gift Card", "Grab & Go")
     # Products sold by the unit whatever their category.
     each_product_ids: tuple[int, ...] = (2000,)
+    # Ranges of such products, (first, last), both included.
+    each_product_ranges: tuple[tuple[int, int], ...] = ()
     # Name fragments (case-insensitive) of products sold by the unit.
     each_name_fragments: tuple[str, ...] = ("whls", "polka")
     # Name fragment (case-insensitive) of wholesale packs.
@@ -46,6 +48,8 @@ class StoreRules:
     # --- taxonomy edits ----------------------------------------------------
     # New subcategories (id, name, category_id) added by hand.
     new_subcategories: tuple[tuple[int, str, int], ...] = ()
+    # New names of subcategories, subcategory_id -> name.
+    subcategory_renames: tuple[tuple[int, str], ...] = ()
     # Product moves into subcategories, product_id -> subcategory_id.
     product_moves: tuple[tuple[int, int], ...] = ()
     # Subcategory moves into categories, subcategory_id -> category_id.
