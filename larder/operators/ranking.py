@@ -18,6 +18,27 @@ def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def top_k_with_totals(
+    groups: DataFrame, n: int, order: Sequence[Column], eligible: Column, totals: Sequence[str], parts: int = 64
+) -> DataFrame:
+    """The first ``n`` eligible rows, each with ``all_<column>``: a sum over every row, eligible or not.
+
+    ``groups`` is read once. Rows are ranked and summed in ``parts`` parts by
+    hash; only the first ``n`` rows and the sums of each part meet in one task.
+    """
+    part = Window.partitionBy("__part")
+    ranked = (
+        groups.withColumn("__part", F.pmod(F.xxhash64(*groups.columns), F.lit(parts)))
+        .withColumn("__fits", F.coalesce(eligible, F.lit(False)))
+        .withColumn("__place", F.row_number().over(part.orderBy(F.col("__fits").desc(), *order)))
+        .withColumns({f"all_{c}": F.sum(c).over(part) for c in totals})
+        .where(F.col("__place") <= max(n, 1))
+    )
+    first = F.col("__place") == 1
+    summed = ranked.withColumns({f"all_{c}": F.sum(F.when(first, F.col(f"all_{c}"))).over(Window.partitionBy()) for c in totals})
+    return top_k(summed.where("__fits"), n, order).drop("__part", "__fits", "__place")
+
+
 def top_k_per_group(
     df: DataFrame, n: int, group: Sequence[str], order: Sequence[Column], rank_name: str = "rank"
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from larder.operators.integrity import (
     null_audit,
     primary_key_check,
 )
-from larder.operators.joins import broadcast_if
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.sources.extracts import RawTables
@@ -98,14 +97,12 @@ def cascade_delete(
     tables: Mapping[str, DataFrame],
     deleted_category_ids: Sequence[int] = (),
     deleted_order_ids: Sequence[int] = (),
-    small: bool = True,
 ) -> dict[str, DataFrame]:
     """Delete categories and orders with everything below them.
 
     A deleted category takes its subcategories (final links), their products
-    and those products' lines; a deleted order takes its lines. The deleted
-    key sets shrink level by level and are broadcast when the catalogue is
-    small; lines are only ever anti-joined, never shuffled by product.
+    and those products' lines; a deleted order takes its lines. Spark picks
+    each join by the size of the deleted keys.
     """
     spark = tables["lines"].sparkSession
     cats = literal_table(spark, [(int(c),) for c in deleted_category_ids], "category_id bigint")
@@ -113,12 +110,10 @@ def cascade_delete(
     subs_gone = tables["subcategories"].join(cats, "category_id", "left_semi").select("subcategory_id")
     prods_gone = tables["products"].join(subs_gone, "subcategory_id", "left_semi").select("product_id")
     categories = delete_descendants(tables["categories"], "category_id", cats)
-    subcategories = delete_descendants(tables["subcategories"], "subcategory_id", broadcast_if(subs_gone, small))
-    products = delete_descendants(tables["products"], "product_id", broadcast_if(prods_gone, small))
+    subcategories = delete_descendants(tables["subcategories"], "subcategory_id", subs_gone)
+    products = delete_descendants(tables["products"], "product_id", prods_gone)
     orders = delete_descendants(tables["orders"], "order_id", orders_gone)
-    lines = delete_descendants(
-        delete_descendants(tables["lines"], "product_id", broadcast_if(prods_gone, small)), "order_id", orders_gone
-    )
+    lines = delete_descendants(delete_descendants(tables["lines"], "product_id", prods_gone), "order_id", orders_gone)
     return {
         "categories": categories,
         "subcategories": subcategories,
@@ -144,18 +139,19 @@ def cascade_update(
     return {"subcategories": subs, "products": products}
 
 
-def price_drift_audit(lines: DataFrame, products: DataFrame, small: bool = True) -> DataFrame:
+def price_drift_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products whose charged line price differs from the catalogue price.
 
     ``lines`` are the clean lines with the placeholder product. Lines of
-    products without a catalogue price are not compared.
+    products without a catalogue price are not compared. Lines are counted by
+    price first, so only the distinct prices of each product meet the catalogue.
     """
-    prices = broadcast_if(products.select("product_id", F.col("price_each").alias("catalogue_price")), small)
-    joined = lines.join(prices, "product_id", "left")
+    charged = lines.groupBy("product_id", "line_price_each").agg(F.count(F.lit(1)).alias("__n"))
+    joined = charged.join(products.select("product_id", F.col("price_each").alias("catalogue_price")), "product_id", "left")
     drift = F.col("catalogue_price").isNotNull() & (F.col("line_price_each") != F.col("catalogue_price"))
     g = joined.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(F.when(drift, 1).otherwise(0)).cast("bigint").alias("drift_lines"),
+        F.sum("__n").alias("line_count"),
+        F.sum(F.when(drift, F.col("__n")).otherwise(0)).alias("drift_lines"),
         F.min("line_price_each").alias("min_line_price"),
         F.max("line_price_each").alias("max_line_price"),
         F.max("catalogue_price").alias("catalogue_price"),

@@ -4,17 +4,17 @@ Every report takes ``E``, the DataFrame of ``enrich_sales_lines``. *Sales*
 is the sum of ``sale_amount``, *orders* the distinct ``order_id`` count,
 and a month is represented by its last day. Shares are fractions.
 
-Store-wide denominators come from scalar subqueries over a report's own
-aggregate, which Spark evaluates by reusing that aggregate's shuffle: the
-fact is read once per report. Windows run over aggregated series (one row
-per month, day or group), never over fact rows.
+Store-wide denominators are summed over a report's own groups before any
+group is left out, so shares need no second read of the fact. Windows run
+over aggregated series (one row per month, day or group), never over fact
+rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import (
@@ -26,7 +26,7 @@ from larder.functions import (
     weekday_name,
     weekday_number,
 )
-from larder.operators.ranking import top_k
+from larder.operators.ranking import top_k, top_k_with_totals
 from larder.operators.windows import lag_by_rows, trailing_mean
 from larder.plans.rules import StoreRules
 
@@ -45,9 +45,9 @@ def _orders() -> Column:
     return F.countDistinct("order_id")
 
 
-def _scalar(groups: DataFrame, column: str) -> Column:
-    """Sum of ``column`` over all groups, as a scalar subquery."""
-    return groups.agg(F.sum(column)).scalar()
+def _all_groups(column: str) -> Column:
+    """Sum of ``column`` over all groups of a report that has only a few."""
+    return F.sum(column).over(Window.partitionBy())
 
 
 # ------------------------------------------------------------------ summary
@@ -190,37 +190,47 @@ def category_share(E: DataFrame) -> DataFrame:
     total row over the grouped lines. Lines without a category count in the
     denominators only."""
     g = E.groupBy("category").agg(_sales().alias("total_sales"), _pounds().alias("pounds"))
-    all_sales, all_pounds = _scalar(g, "total_sales"), _scalar(g, "pounds")
-    grouped = g.where(F.col("category").isNotNull())
-    total = grouped.agg(
-        F.sum("total_sales").cast(SUM_MONEY).alias("total_sales"), F.sum("pounds").cast("decimal(20,4)").alias("pounds")
-    ).select(F.lit(None).cast("string").alias("category"), F.lit(True).alias("is_total"), "total_sales", "pounds")
-    rows = grouped.select("category", F.lit(False).alias("is_total"), "total_sales", "pounds").unionByName(total)
-    return rows.select(
+    named = F.col("category").isNotNull()
+    total = F.struct(
+        F.lit(None).cast("string").alias("category"),
+        F.lit(True).alias("is_total"),
+        F.sum(F.when(named, F.col("total_sales"))).cast(SUM_MONEY).alias("total_sales"),
+        F.sum(F.when(named, F.col("pounds"))).cast("decimal(20,4)").alias("pounds"),
+    )
+    row = F.struct("category", F.lit(False).alias("is_total"), "total_sales", "pounds")
+    # One row in all, which holds the store's few categories.
+    store = g.agg(
+        F.sum("total_sales").alias("all_sales"),
+        F.sum("pounds").alias("all_pounds"),
+        F.concat(F.collect_list(F.when(named, row)), F.array(total)).alias("rows"),
+    )
+    return store.select("all_sales", "all_pounds", F.inline("rows")).select(
         "category",
         "is_total",
         "total_sales",
-        ratio("total_sales", all_sales).alias("pct_of_total_sales"),
+        ratio("total_sales", "all_sales").alias("pct_of_total_sales"),
         "pounds",
-        ratio("pounds", all_pounds).alias("pct_of_total_pounds"),
+        ratio("pounds", "all_pounds").alias("pct_of_total_pounds"),
     )
 
 
 def top_subcategories(E: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (subcategory, category) groups with the highest sales."""
     g = E.groupBy("subcategory", "category").agg(_sales().alias("total_sales"), _pounds().alias("pounds_sold"))
-    all_sales, all_pounds = _scalar(g, "total_sales"), _scalar(g, "pounds_sold")
-    grouped = g.where(F.col("subcategory").isNotNull() & F.col("category").isNotNull())
-    ranked = top_k(
-        grouped, n, [F.col("total_sales").desc(), F.col("subcategory").asc(), F.col("category").asc()]
+    ranked = top_k_with_totals(
+        g,
+        n,
+        [F.col("total_sales").desc(), F.col("subcategory").asc(), F.col("category").asc()],
+        eligible=F.col("subcategory").isNotNull() & F.col("category").isNotNull(),
+        totals=["total_sales", "pounds_sold"],
     )
     return ranked.select(
         "subcategory",
         "category",
         "total_sales",
-        ratio("total_sales", all_sales).alias("pct_total_sales"),
+        ratio("total_sales", "all_total_sales").alias("pct_total_sales"),
         "pounds_sold",
-        ratio("pounds_sold", all_pounds).alias("pct_total_pounds"),
+        ratio("pounds_sold", "all_pounds_sold").alias("pct_total_pounds"),
     )
 
 
@@ -233,10 +243,8 @@ def top_products(E: DataFrame, n: int = 20) -> DataFrame:
     g = E.groupBy("product_name", "subcategory", "category").agg(
         _sales().alias("total_sales"), _pounds().alias("pounds_sold")
     )
-    all_sales, all_pounds = _scalar(g, "total_sales"), _scalar(g, "pounds_sold")
-    grouped = g.where(F.col("product_name").isNotNull())
-    ranked = top_k(
-        grouped,
+    ranked = top_k_with_totals(
+        g,
         n,
         [
             F.col("total_sales").desc(),
@@ -244,15 +252,17 @@ def top_products(E: DataFrame, n: int = 20) -> DataFrame:
             F.col("subcategory").asc_nulls_first(),
             F.col("category").asc_nulls_first(),
         ],
+        eligible=F.col("product_name").isNotNull(),
+        totals=["total_sales", "pounds_sold"],
     )
     return ranked.select(
         "product_name",
         "subcategory",
         "category",
         "total_sales",
-        ratio("total_sales", all_sales).alias("pct_of_total"),
+        ratio("total_sales", "all_total_sales").alias("pct_of_total"),
         "pounds_sold",
-        ratio("pounds_sold", all_pounds).alias("pct_of_total_pounds"),
+        ratio("pounds_sold", "all_pounds_sold").alias("pct_of_total_pounds"),
     )
 
 
@@ -261,18 +271,16 @@ def top_products_by_weight(E: DataFrame, n: int = 20) -> DataFrame:
     per_product = E.groupBy("product_id", "subcategory", "category", "product_name", "pricing_type").agg(
         _pounds().alias("pounds_sold")
     )
-    all_pounds = _scalar(per_product, "pounds_sold")
-    g = per_product.where(
-        (F.col("pricing_type") == "PerPound") & F.col("subcategory").isNotNull() & F.col("category").isNotNull()
-    )
-    ranked = top_k(g, n, [F.col("pounds_sold").desc_nulls_last(), F.col("product_id").asc()])
+    weighed = (F.col("pricing_type") == "PerPound") & F.col("subcategory").isNotNull() & F.col("category").isNotNull()
+    order = [F.col("pounds_sold").desc_nulls_last(), F.col("product_id").asc()]
+    ranked = top_k_with_totals(per_product, n, order, eligible=weighed, totals=["pounds_sold"])
     return ranked.select(
         "subcategory",
         "category",
         "product_id",
         "product_name",
         "pounds_sold",
-        ratio("pounds_sold", all_pounds).alias("pct_of_total"),
+        ratio("pounds_sold", "all_pounds_sold").alias("pct_of_total"),
     )
 
 
@@ -303,11 +311,10 @@ def customer_type_summary(E: DataFrame) -> DataFrame:
         _orders().alias("transaction_count"),
         F.countDistinct("customer_id").alias("unique_customer_ids"),
     )
-    all_sales = _scalar(g, "sales")
     return g.select(
         "customer_type",
         "sales",
-        ratio("sales", all_sales).alias("pct_of_sales"),
+        ratio("sales", _all_groups("sales")).alias("pct_of_sales"),
         "transaction_count",
         ratio("sales", "transaction_count").alias("avg_order_value"),
         "unique_customer_ids",
@@ -354,11 +361,10 @@ def loyalty_mix(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
             F.countDistinct("customer_id").alias("unique_customer_ids"),
         )
     )
-    retail_sales = _scalar(g, "sales")
     return g.select(
         "loyalty_type",
         "sales",
-        ratio("sales", retail_sales).alias("pct_of_sales"),
+        ratio("sales", _all_groups("sales")).alias("pct_of_sales"),
         "order_count",
         ratio("sales", "order_count").alias("avg_order_value"),
         "unique_customer_ids",

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from larder.operators import rows as rw
 from larder.operators.integrity import carry_key_change, delete_descendants
+from larder.operators.ranking import top_k_with_totals
 from larder.plans import jobs
 from larder.plans import quality as qa
 from larder.plans import reports as rp
-from larder.plans.catalog import _merged_category
+from larder.plans.catalog import _merged_category, pricing_type, revise_subcategories
 from larder.plans.rules import StoreRules
 from larder.sources.extracts import stack_extracts, table_path
 from larder.sources.schemas import ORDER_LINES
@@ -159,3 +160,40 @@ def test_reports_read_only_the_columns_they_use(spark, sf001, capsys):
     assert schemas, plan
     fact = [s for s in schemas if "sale_amount" in s]
     assert fact and all("product_name" not in s and "category" not in s for s in fact)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        rp.category_share,
+        rp.top_subcategories,
+        rp.top_products,
+        rp.top_products_by_weight,
+        rp.customer_type_summary,
+        rp.loyalty_mix,
+    ],
+)
+def test_shares_need_one_read_of_the_fact(spark, sf001, capsys, report):
+    report(jobs.enrich_sales_lines(spark, sf001)).explain("simple")
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
+def test_top_rows_carry_sums_over_all_rows(spark):
+    rows = [(k, k * 7 % 50, k % 3 > 0) for k in range(500)] + [(500, None, True), (501, 99, None)]
+    groups = spark.createDataFrame(rows, "k int, v int, fits boolean")
+    order = [F.col("v").desc_nulls_last(), F.col("k").asc()]
+    top = top_k_with_totals(groups, 40, order, F.col("fits"), ["v"]).collect()
+    best = sorted((-v, k) for k, v, fits in rows if fits and v is not None)[:40]
+    assert [(-r.v, r.k) for r in top] == best
+    assert {r.all_v for r in top} == {sum(v or 0 for _, v, _ in rows)}
+
+
+def test_subcategories_are_renamed_and_products_priced_by_range(spark):
+    subs = spark.createDataFrame([(1, "Oils", 1), (2, "Salt", 1)], "subcategory_id bigint, subcategory string, category_id bigint")
+    products = spark.createDataFrame([(k, f"item {k}", 1) for k in range(1, 7)], "product_id bigint, product_name string, subcategory_id bigint")
+    categories = spark.createDataFrame([(1, "Grocery")], "category_id bigint, category string")
+    rules = StoreRules(subcategory_renames=((2, "Salts"),), each_product_ranges=((2, 3), (5, 5)))
+    subs, products = revise_subcategories(subs, products, rules)
+    assert {r.subcategory_id: r.subcategory for r in subs.collect()} == {1: "Oils", 2: "Salts"}
+    priced = pricing_type(products, subs, categories, rules)
+    assert {r.product_id for r in priced.where("pricing_type = 'Each'").collect()} == {2, 3, 5}
