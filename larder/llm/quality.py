@@ -49,7 +49,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> P
     picked = labels.where("quality is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     picked = picked.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double").alias("_good"))
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    known = cut_lineage(_traits(documents.select("doc_id", "text").join(picked, "doc_id")).repartition(tasks))
+    known = _traits(documents.select("doc_id", "text").join(picked, "doc_id")).drop("text")
+    known = cut_lineage(known.repartition(tasks))
     if known.agg(F.count_distinct("_good")).first()[0] < 2:
         return None
     return Pipeline(
