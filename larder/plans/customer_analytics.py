@@ -10,6 +10,8 @@ of ``larder.operators.ranking``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -334,3 +336,80 @@ def churn_risk_score(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
             F.when(F.col("churn_risk") >= 0.8, "high").when(F.col("churn_risk") >= 0.5, "medium").otherwise("low"),
         )
     )
+
+
+def refill_reminders(
+    E: DataFrame, least_days: int = 3, patience: float = 2.0, as_of: dt.date | None = None, rules: StoreRules = RULES
+) -> DataFrame:
+    """Members due to refill a product that they buy regularly.
+
+    The usual gap is the mean time between the days on which a member bought the
+    product. Members are due from one gap after their last purchase until
+    ``patience`` gaps after it; a longer silence means that the habit has ended.
+    With ``as_of``, lines dated later are left out; by default it is the latest day.
+    """
+    if as_of is not None:
+        E = E.where(F.col("order_date") <= F.lit(as_of))
+    today = F.lit(as_of) if as_of is not None else E.agg(F.max("order_date")).scalar()
+    bought = _known(E, rules).where(
+        (F.col("product_id") != rules.placeholder_product_id) & F.col("order_date").isNotNull() & (F.col("sale_amount") > 0)
+    )
+    habits = bought.groupBy("customer_id", "product_id").agg(
+        F.countDistinct("order_date").alias("purchase_days"),
+        F.max("order_date").alias("last_purchase"),
+        F.datediff(F.max("order_date"), F.min("order_date")).alias("__span"),
+    )
+    habits = habits.where(F.col("purchase_days") >= least_days).select(
+        "customer_id",
+        "product_id",
+        "purchase_days",
+        "last_purchase",
+        ratio("__span", F.col("purchase_days") - 1).alias("usual_gap_days"),
+        F.datediff(today, "last_purchase").alias("days_since_last"),
+    )
+    return habits.where(F.col("days_since_last").between(F.col("usual_gap_days"), patience * F.col("usual_gap_days")))
+
+
+def sales_change_drivers(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
+    """Each year's change in sales, split by cause.
+
+    Members lost and gained count with all their sales. For members who bought in
+    both years, more or fewer visits count at last year's order value, and the
+    change of order value counts for this year's visits. Every customer's year
+    is compared with the next by counting it for both, so the fact is read once.
+    """
+    yearly = (
+        E.where(F.col("order_date").isNotNull())
+        .groupBy(F.year("order_date").alias("year"), "customer_id")
+        .agg(F.sum("sale_amount").cast("double").alias("s"), F.countDistinct("order_id").alias("n"))
+    )
+    none = F.lit(0.0), F.lit(0).cast("bigint")
+
+    def side(year: F.Column, now: tuple, before: tuple) -> F.Column:
+        names = ("s", "n", "s0", "n0")
+        return F.struct(year.alias("year"), *(c.alias(name) for name, c in zip(names, (*now, *before))))
+
+    own = F.col("s"), F.col("n")
+    both = yearly.select("customer_id", F.explode(F.array(side(F.col("year"), own, none), side(F.col("year") + 1, none, own))).alias("y"))
+    pairs = both.groupBy("y.year", "customer_id").agg(*(F.sum(f"y.{c}").alias(c) for c in ("s", "n", "s0", "n0")))
+
+    known = F.col("customer_id") != rules.anonymous_customer
+    stayed = known & (F.col("n") > 0) & (F.col("n0") > 0)
+    before = F.try_divide(F.col("s0"), F.col("n0"))
+    drivers = {
+        "lost": (known & (F.col("n") == 0), -F.col("s0")),
+        "gained": (known & (F.col("n0") == 0), F.col("s")),
+        "visits": (stayed, (F.col("n") - F.col("n0")) * before),
+        "order_value": (stayed, F.col("s") - F.col("n") * before),
+        "anonymous": (~known, F.col("s") - F.col("s0")),
+    }
+    parts = [
+        F.struct(
+            F.lit(name).alias("driver"),
+            F.coalesce(F.sum(F.when(covered, change)), F.lit(0.0)).alias("change"),
+            F.count_if(covered & known).alias("customers"),
+        )
+        for name, (covered, change) in drivers.items()
+    ]
+    years = pairs.groupBy("year").agg(F.sum("n").alias("n"), F.sum("n0").alias("n0"), F.array(*parts).alias("parts"))
+    return years.where("n > 0 and n0 > 0").select("year", F.inline("parts"))

@@ -7,13 +7,14 @@ also write them (see ``larder.plans.output``) and return the written table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import approx as ax
 from larder.plans import baskets as bs
 from larder.plans import catalog as cat
+from larder.plans import catalog_edits as ce
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
 from larder.plans import forecast as fc
@@ -21,6 +22,7 @@ from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans import product_analytics as pa
 from larder.plans import quality as qa
+from larder.plans import register_exports as rx
 from larder.plans import reports as rp
 from larder.plans import store
 from larder.plans.output import publish
@@ -203,9 +205,33 @@ def enrich_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return _e(spark, root)
 
 
+def apply_catalogue_edits(spark: SparkSession, root: str, edits: Sequence[ce.CatalogEdit] = ce.STORE_EDITS) -> DataFrame:
+    """Apply catalogue decisions in order and write the edited products and
+    subcategories, and the decisions that matched nothing."""
+    t = stored_tables(spark, root)
+    products, subcategories = ce.apply_edits(t["products"], t["subcategories"], edits)
+    products = publish(spark, products, root, "edited", "products")
+    subcategories = publish(spark, subcategories, root, "edited", "subcategories")
+    publish(spark, ce.unmatched_edits(t["products"], t["subcategories"], edits), root, "edited", "unmatched")
+    return ce.with_subcategory_names(products, subcategories)
+
+
+def normalize_sales_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the orders and lines of the till's uploaded sales files, with a
+    quarantine of what was left out, and return the orders."""
+    exports = rx.normalize(spark.read.parquet(table_path(root, "register_exports")))
+    publish(spark, exports.lines, root, "register", "lines")
+    publish(spark, exports.quarantine, root, "register", "quarantine")
+    return publish(spark, exports.orders, root, "register", "orders")
+
+
 # ----------------------------------------------------------------- reports
 
 
+def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    return publish(spark, rp.dashboard_extract(_e(spark, root)), root, "dashboard")
+
+
 def annual_summary(spark: SparkSession, root: str) -> DataFrame:
     return rp.annual_summary(_e(spark, root))
 
@@ -387,9 +413,21 @@ def churn_risk_score(spark: SparkSession, root: str) -> DataFrame:
     return ca.churn_risk_score(_e(spark, root))
 
 
+def refill_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return ca.refill_reminders(_e(spark, root))
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return ca.sales_change_drivers(_e(spark, root))
+
+
 # -------------------------------------------------------- product analytics
 
 
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return pa.product_price_history(_e(spark, root))
+
+
 def product_abc_class(spark: SparkSession, root: str) -> DataFrame:
     return pa.product_abc_class(_e(spark, root))
 

@@ -205,3 +205,29 @@ def refund_rate_by_product(E: DataFrame) -> DataFrame:
         ratio("return_lines", "lines").alias("return_line_share"),
         ratio("returned_value", "gross_sales").alias("return_value_share"),
     )
+
+
+def product_price_history(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
+    """Periods in which each product had one price, recovered from its sales lines.
+
+    A day's price is the one on most of the day's lines, the lowest if several are
+    equally frequent. A period ends the day before the price changes; the last
+    one is open. Lines are counted per day first, so windows hold days, not lines.
+    """
+    priced = E.where(
+        F.col("order_date").isNotNull()
+        & F.col("line_price_each").isNotNull()
+        & (F.col("product_id") != rules.placeholder_product_id)
+    )
+    counts = priced.groupBy("product_id", "order_date", "line_price_each").agg(F.count(F.lit(1)).alias("n"))
+    days = counts.groupBy("product_id", "order_date").agg(
+        F.min(F.struct(-F.col("n"), F.col("line_price_each").alias("price")))["price"].alias("price"), F.sum("n").alias("n")
+    )
+    in_order = Window.partitionBy("product_id").orderBy("order_date")
+    changed = F.coalesce(F.col("price") != F.lag("price").over(in_order), F.lit(True)).cast("int")
+    days = days.withColumn("__changed", changed).withColumn("__period", F.sum("__changed").over(in_order))
+    periods = days.groupBy("product_id", "__period").agg(
+        F.min("order_date").alias("valid_from"), F.min("price").alias("price"), F.sum("n").alias("line_count")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return periods.select("product_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), "price", "line_count")

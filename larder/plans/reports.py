@@ -107,6 +107,38 @@ def sales_per_sqft(E: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_extract(E: DataFrame) -> DataFrame:
+    """Figures for every choice of month, site, customer type and category, or any of them left out.
+
+    A dimension that is left out is NULL with its ``all_`` flag set. An order has
+    one month, site and customer type but several categories, so orders are counted
+    once per category and once as a whole. Only the members' cells, far fewer than
+    lines, are multiplied by the sixteen choices.
+    """
+    dims = ["month", "location_id", "customer_type", "category"]
+    lines = E.withColumn("month", month_end("order_date")).repartition("order_id")
+    parts = lines.groupBy("order_id", *dims, "customer_id").agg(_sales().alias("sales"), _pounds().alias("pounds"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    member = F.when(F.col("customer_id") != RULES.anonymous_customer, F.col("customer_id")).alias("member")
+    cells = parts.withColumn("first", first).groupBy(*dims, member).agg(
+        F.sum("sales").alias("sales"),
+        F.sum("pounds").alias("pounds"),
+        F.count(F.lit(1)).alias("parts"),
+        F.count_if("first").alias("whole"),
+    )
+    flags = {"month": "all_months", "location_id": "all_locations", "customer_type": "all_customer_types", "category": "all_categories"}
+    cube = cells.cube(*dims).agg(
+        *((F.grouping(dim) == 1).alias(flag) for dim, flag in flags.items()),
+        F.sum("sales").cast(SUM_MONEY).alias("sales"),
+        F.sum("pounds").cast("decimal(20,4)").alias("pounds"),
+        F.sum("parts").alias("parts"),
+        F.sum("whole").alias("whole"),
+        F.countDistinct("member").alias("members"),
+    )
+    orders = F.when(F.col("all_categories"), F.col("whole")).otherwise(F.col("parts"))
+    return cube.select(*dims, *flags.values(), "sales", "pounds", orders.alias("orders"), "members")
+
+
 # -------------------------------------------------------------- time series
 
 
