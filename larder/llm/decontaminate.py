@@ -22,6 +22,8 @@ WINDOW = 13
 SHARE = 20
 #: Rare words of a window whose postings must agree.
 ANCHORS = 2
+#: Rare words that must stand close together for a proximity match; every window has so many in the index.
+NEAR = 3
 
 
 def words(text: Column) -> Column:
@@ -31,16 +33,19 @@ def words(text: Column) -> Column:
 
 
 def _rare_places(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``term``, ``item`` and ``place`` of the rarest words of every window of every item."""
+    """``term``, ``item`` and ``place`` of the rarest words of every window of every item.
+
+    Words that no document has are left out, so that edited copies are found by the others.
+    """
     terms = cut_lineage(items.select("item", F.size("item_words").alias("n"), F.posexplode("item_words").alias("place", "term")))
     vocabulary = small_side(terms.select("term").distinct(), row_bytes=64)
     found = documents.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").count()
-    counted = terms.join(found, "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    counted = terms.join(found, "term")
     # The windows that a place belongs to, by their beginnings.
     first, last = F.greatest(F.col("place") - window + 1, F.lit(0)), F.greatest(F.least(F.col("place"), F.col("n") - window), F.lit(0))
     spread = counted.withColumn("begin", F.explode(F.sequence(first, last)))
     rank = F.row_number().over(Window.partitionBy("item", "begin").orderBy("count", "place"))
-    return spread.withColumn("rank", rank).where(F.col("rank") <= ANCHORS).select("term", "item", "place", "n").distinct()
+    return spread.withColumn("rank", rank).where(F.col("rank") <= NEAR).select("term", "item", "place", "n").distinct()
 
 
 def postings(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -65,8 +70,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     A window is ``window`` consecutive words of an item, or all words of a
     shorter one. Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window), ``items`` (sorted ids of items with an occurring
-    window, as strings) and ``near_items`` (items whose rare words stand close
-    together, exact matches included). Null and empty texts have no words and
+    window, as strings) and ``near_items`` (items of which three rare words, or
+    all words of a shorter one, stand within two windows' length, exact matches
+    included). Null and empty texts have no words and
     match nothing. Items without an id match, but aren't listed. Other columns
     are ignored.
     """
@@ -76,8 +82,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     shifts = found.groupBy("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).agg(F.count("*").alias("hits"), F.first("n").alias("n"))
     shifts = shifts.where(F.col("hits") >= F.least("n", F.lit(ANCHORS)))
     candidates = shifts.join(items, "item").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("candidates"))
-    close = found.groupBy("doc_id", "item", F.floor(F.col("at") / (2 * window))).agg(F.count_distinct("place").alias("places"), F.first("n").alias("n"))
-    close = close.where(F.col("places") >= F.least("n", F.lit(ANCHORS + 1))).groupBy("doc_id").agg(F.count_distinct("item").alias("near_items"))
+    ahead = Window.partitionBy("doc_id", "item").orderBy("at").rangeBetween(0, 2 * window - 1)
+    close = found.withColumn("places", F.size(F.collect_set("place").over(ahead)))
+    close = close.where(F.col("places") >= F.least("n", F.lit(min(NEAR, window)))).groupBy("doc_id").agg(F.count_distinct("item").alias("near_items"))
 
     checked = documents.select("doc_id", words(F.col("text")).alias("own")).join(candidates, "doc_id", "left")
     matched = F.transform("candidates", lambda c: F.struct(c.item_id.alias("item_id"), _occurring(F.col("own"), c, window).alias("places")))

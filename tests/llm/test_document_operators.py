@@ -179,6 +179,21 @@ def test_benchmark_matches(spark, documents, nothing, texts):
     assert {r.n_hit for r in decontaminate.benchmark_matches(documents, benchmark.limit(0)).collect()} == {0}
 
 
+def test_proximity_matches_short_items_and_any_place(spark):
+    item = lambda name, n: [f"{name}{k}" for k in range(n)]
+    short, long, filler = item("s", 5), item("l", 40), item("f", 60)
+    texts = {
+        1: filler[:24] + short,
+        2: filler[:20] + long[10:23] + filler[20:],  # one window, from word 20 to 32
+        3: filler[:24] + long[:2] + ["new"] + long[2:4] + ["new"] + long[4:12:2] + long[12:16],  # an edited copy
+        4: filler[:9] + short[3:4] + filler[9:50] + short[4:] + long[:1],
+    }
+    documents = spark.createDataFrame([(n, " ".join(text)) for n, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("s", " ".join(short)), ("l", " ".join(long))], "item_id string, text string")
+    got = by_id(decontaminate.benchmark_matches(documents, benchmark))
+    assert {n: (row["items"], row.near_items) for n, row in got.items()} == {1: (["s"], 1), 2: (["l"], 1), 3: ([], 1), 4: ([], 0)}
+
+
 def test_secrets_are_found_and_masked(spark, nothing):
     # All credentials here are made up for the test.
     token = "Zk3vQ9xL0aTf7WmB2sYd8RhUe5Nc"
