@@ -21,9 +21,11 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts of which no language has at least half."""
-    found = language.identify(documents, language.fit(documents))
-    return _without(documents, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)))
+    """Drop texts without letters. Texts in several languages stay, and every text does if no language can be learned."""
+    model = language.fit(documents)
+    if not model[0]:
+        return documents
+    return _without(documents, language.identify(documents, model).where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -81,29 +81,35 @@ def _shares(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, f
 
 
 def mixture(text: str | None, table: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Share of every language in a text, and the languages it needs, the largest first."""
+    """Share of every language in a text, and the languages it needs, the largest first.
+
+    Only the needed languages have shares, which add up to 1.
+    """
     grams, counts = np.unique(trigrams(text), return_counts=True)
     if not len(grams) or not table.shape[1]:
         return np.zeros(table.shape[1]), []
     likelihoods, weights = table[grams], counts.astype(np.float32)
     shares, _ = _shares(likelihoods, weights)
     order, n = np.argsort(-shares, kind="stable"), int(counts.sum())
-    chosen, best = 1, _shares(likelihoods[:, order[:1]], weights)[1]
+    own, best = _shares(likelihoods[:, order[:1]], weights)
     for size in range(2, len(order) + 1):
         if shares[order[size - 1]] < 2 * LEAST_GAIN:
             break
-        reached = _shares(likelihoods[:, order[:size]], weights)[1]
+        split, reached = _shares(likelihoods[:, order[:size]], weights)
         if reached - best <= np.log(n) / 2 + LEAST_GAIN * n:
             break
-        chosen, best = size, reached
-    return shares, [int(k) for k in order[:chosen]]
+        own, best = split, reached
+    chosen = order[: len(own)]
+    shares = np.zeros(table.shape[1])
+    shares[chosen] = own
+    return shares, [int(k) for k in chosen[np.argsort(-own, kind="stable")]]
 
 
 def identify(documents: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``languages`` for every document.
 
-    ``lang_pred`` has the largest share of the text, ``score`` is that share and
-    ``languages`` lists all that the text needs. Null texts, texts without
+    ``languages`` lists all that the text needs, ``lang_pred`` has the largest
+    share of the text among them and ``score`` is that share. Null texts, texts without
     letters and any text under a model without languages are ``und`` with score
     0. Only ``doc_id`` and ``text`` are read, and only ``text`` decides.
     """

@@ -11,8 +11,10 @@ from array import array
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from larder.llm import decontaminate, language, packing, quality, repeats, secrets, simhash, sketches, token_counts, token_files
 from larder.llm.encoding import Encoder
 
@@ -239,6 +241,21 @@ def test_languages(spark, documents, nothing):
     assert {r.lang_pred for r in language.identify(documents, language.fit(nothing)).collect()} == {"und"}
 
 
+def test_texts_in_several_languages_stay(spark):
+    rng = random.Random(6)
+    speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    groups = ["abcde", "fghij", "uvwxy"]
+    rows = [(n, speak(groups[n % 3], 60), groups[n % 3]) for n in range(30)]
+    rows += [(50, " ".join(speak(g, n) for g, n in zip(groups, (40, 30, 30))), None), (51, None, None), (52, "12 !", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda df: {row.doc_id for row in corpus_pipeline.known_language(spark, df, "").collect()}
+    assert kept(documents) == {*range(30), 50}
+    assert kept(documents.withColumn("lang", F.lit(None).cast("string"))) == {*range(30), 50, 51, 52}
+    mixed = by_id(language.identify(documents, language.fit(documents)))
+    assert sorted(mixed[50].languages) == groups and abs(mixed[50].score - 0.4) < 0.05
+    assert all(mixed[n].languages == [groups[n % 3]] and mixed[n].score == 1 for n in range(30))
+
+
 def test_longest_match_counts():
     rng = random.Random(4)
     tokens = {*"abc", *(f"{c}</w>" for c in "abc")} | {"".join(rng.choices("abc", k=rng.randint(2, 6))) + rng.choice(["", "</w>"]) for _ in range(60)}
