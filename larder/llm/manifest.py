@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.session import cut_lineage
+from larder.llm.common import stored
 
 STEP = "struct<left:string,right:string>"
 
@@ -40,7 +40,7 @@ def _placed(rows: DataFrame, *order: str) -> DataFrame:
     several; rows of a part in earlier tasks are counted, not read again.
     """
     ranged = rows.repartitionByRange("part", *order).sortWithinPartitions("part", *order)
-    ranged = cut_lineage(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    ranged = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "ordered-leaves")
     task = F.shiftright("_row", 33).alias("_task")
     before = Window.partitionBy("part").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     counts = ranged.groupBy("part", task).agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).select(
@@ -73,7 +73,7 @@ def _levels(leaves: DataFrame, arity: int) -> list[DataFrame]:
     levels, nodes = [], leaves
     largest = leaves.agg(F.max("n")).first()[0] or 1
     while largest > 1:
-        levels.append(cut_lineage(_beside_siblings(nodes, arity)))
+        levels.append(stored(_beside_siblings(nodes, arity), "manifest-level"))
         parents = levels[-1].where((F.col("at") % arity == 0) & (F.col("n") > 1))
         nodes = parents.select(
             "part", (F.col("at") / arity).cast("long").alias("at"), F.ceil(F.col("n") / arity).alias("n"),
@@ -89,7 +89,8 @@ def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
     for nodes in reversed(levels):
         top = nodes.where("n = 1").join(tops, "part")
         if above is not None:
-            parents = above.select("part", F.col("at").alias("_above"), "top", F.col("proof").alias("_proof"))
+            # A written level keeps the plan of the next one short.
+            parents = stored(above.select("part", F.col("at").alias("_above"), "top", F.col("proof").alias("_proof")), "manifest-proofs")
             lower = nodes.where("n > 1").withColumn("_above", (F.col("at") / arity).cast("long")).join(parents, ["part", "_above"])
             lower = lower.withColumn("proof", F.concat(F.array("step"), "_proof")).drop("_above", "_proof")
             top = lower.unionByName(top)
@@ -113,13 +114,14 @@ def manifest(rows: DataFrame, part: str, key: str, values: list[str], arity: int
     # Names that no column of the rows can clash with, and no part but the null one is empty.
     named = F.coalesce(F.concat(F.lit("="), F.col(part).cast("string")), F.lit(""))
     hashed = rows.select(named.alias("part"), F.col(key).alias("_key"), digest(*map(F.col, values)).alias("digest"), F.struct(F.lit(0), *(c.alias(name) for name, c in copies.items())).alias("_copies"))
-    levels = _levels(_placed(cut_lineage(hashed), "_key", "digest"), arity)
+    levels = _levels(_placed(stored(hashed, "leaves"), "_key", "digest"), arity)
 
     subroots = reduce(DataFrame.unionByName, (nodes.where("n = 1").select("part", "digest") for nodes in levels))
     subroots = subroots.select(F.lit("").alias("part"), F.col("part").alias("name"), "digest", F.col("digest").alias("subroot"))
-    upper = _levels(_placed(cut_lineage(subroots), "name"), arity)
+    upper = _levels(_placed(stored(subroots, "subroots"), "name"), arity)
     root = upper[-1].select("part", F.struct(F.lit("").alias("subroot"), F.col("digest").alias("root")).alias("top"), F.array().cast(f"array<{STEP}>").alias("proof"))
-    tops = cut_lineage(_proofs(upper, root, arity).select(F.col("name").alias("part"), F.struct("subroot", "top.root").alias("top"), "proof"))
+    tops = _proofs(upper, root, arity).select(F.col("name").alias("part"), F.struct("subroot", "top.root").alias("top"), "proof")
+    tops = stored(tops, "subroot-proofs")
     return _proofs(levels, tops, arity).select(
         F.col("_key").alias(key), F.col("digest").alias("leaf"), "top.subroot", "top.root", "proof", *(F.col(f"_copies.{name}").alias(name) for name in copies)
     )
