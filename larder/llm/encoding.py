@@ -10,12 +10,15 @@ other file, and any text whose words depend on unusual spacing, goes to the
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from functools import lru_cache
 
-#: Chunks that a worker remembers, at about 200 bytes each.
-REMEMBERED = 1_000_000
+#: Chunks that a worker remembers, and the most characters of one, so that it takes some 200 MB at most.
+REMEMBERED, LONGEST = 1_000_000, 40
+#: A line break between two words.
+BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 #: Characters that are not white space to tokenizers but are to ``str.split``.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -39,23 +42,23 @@ class _Chunks(dict):
     def __init__(self, tokenizer, space: bool, newline: bytes, after: _Chunks | None = None):
         super().__init__()
         self.prefix, self.newline, self.after = " " * space, newline, self if after is None else after
+        self.mark = self.prefix.translate(self.letters)
         self.model = tokenizer.model.tokenize
         self.whole = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+        if chunk.isalpha() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk)):
+            written = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.model(self.mark + written)]).tobytes()
+        elif not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Whole
-        head, line, tail = chunk.partition("\n")
-        if line and not head[-1].isspace() and not tail[0].isspace():
-            return self[head] + self.newline + self.after[tail]
-        if chunk.isalpha() and unicodedata.is_normalized("NFC", chunk):
-            written = (self.prefix + chunk).encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [token.id for token in self.model(written)]).tobytes()
+        elif "\n" in chunk and len(lines := BREAK.split(chunk)) > 1:
+            return self.newline.join([self[lines[0]], *map(self.after.__getitem__, lines[1:])])
         elif chunk[-1] in ".,!?;:" and chunk[:-1].isalpha():
-            ids = self[chunk[:-1]] + self.after.whole(chunk[-1])
+            ids = self[chunk[:-1]] + self.after[chunk[-1]]
         else:
             ids = self.whole(self.prefix + chunk)
-        if len(self) < REMEMBERED:
+        if len(chunk) <= LONGEST and len(self) < REMEMBERED:
             self[chunk] = ids
         return ids
 

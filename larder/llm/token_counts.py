@@ -16,14 +16,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm.common import map_rows, read_documents
-from larder.llm.encoding import REMEMBERED, byte_letters
+from larder.llm.encoding import LONGEST, REMEMBERED, byte_letters
 
 END = "\n"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-class LongestMatch(dict):
-    """Number of tokens of a word, by longest match from the left; remembers words seen.
+class LongestMatch:
+    """Number of tokens of a word, by longest match from the left.
 
     Tokens that end in ``end`` match at a word's end only, as vocabularies with
     word ends have it; after any other token, the word's end costs nothing. A word with a character that no token covers is one
@@ -31,7 +31,6 @@ class LongestMatch(dict):
     """
 
     def __init__(self, tokens, end: str = "</w>"):
-        super().__init__()
         children, final, frontier = [{}], [False], [0]
         for token in [*tokens, END]:
             node = 0
@@ -56,7 +55,7 @@ class LongestMatch(dict):
                     link[child], popped[child] = children[back][char], count
         self.children, self.link, self.popped = children, link, popped
 
-    def __missing__(self, word: str) -> int:
+    def __getitem__(self, word: str) -> int:
         node, count = 0, 0
         for char in word + END:
             while node is not None and char not in self.children[node]:
@@ -66,10 +65,7 @@ class LongestMatch(dict):
             node = self.children[node][char]
         while node:
             node, count = self.link[node], count + self.popped[node]
-        count = 1 if node is None else count
-        if len(self) < REMEMBERED:
-            self[word] = count
-        return count
+        return 1 if node is None else count
 
 
 class _Chunks(dict):
@@ -83,10 +79,10 @@ class _Chunks(dict):
 
     def __missing__(self, chunk: str) -> int:
         count = sum(
-            self.words.__missing__(word.encode().decode("latin-1").translate(self.letters))
+            self.words[word.encode().decode("latin-1").translate(self.letters)]
             for word in WORDS.findall(normalize("NFC", chunk))
         )
-        if len(self) < REMEMBERED:
+        if len(chunk) <= LONGEST and len(self) < REMEMBERED:
             self[chunk] = count
         return count
 

@@ -110,31 +110,49 @@ def decode_block(data: bytes, checkpoints: np.ndarray, n: int, lengths: bytes) -
 
 
 def _blocks_of_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Token ids in ascending ``doc_id`` order, many documents to a row."""
-    schema = "doc_ids array<long>, lengths array<long>, ids binary"
+    """Token ids in ascending ``doc_id`` order, many documents to a row.
+
+    Each task ends with a row that has its ``counts`` of every id alone.
+    """
+    schema = "doc_ids array<long>, lengths array<long>, ids binary, counts binary"
     target = documents.sparkSession.createDataFrame([], schema).schema
-    arrow, end = arrow_schema(target), end_id.to_bytes(4, "little")
+    arrow, end, size = arrow_schema(target), end_id.to_bytes(4, "little"), _vocabulary(tokenizer)
+    kind = _id_type(size)
+
+    def row(docs, lengths, ids, counts):
+        return pa.RecordBatch.from_pydict({"doc_ids": [docs], "lengths": [lengths], "ids": [ids], "counts": [counts]}, arrow)
 
     def run(batches):
-        encode, docs, lengths, ids, size = encoder(tokenizer), [], [], [], 0
+        encode, counts = encoder(tokenizer), np.zeros(size, np.int64)
+        docs, lengths, texts, n = [], [], [], 0
+
+        def block():
+            ids = np.frombuffer(b"".join(texts), np.uint32)
+            counts[:] += np.bincount(ids, minlength=size)
+            return row(docs, lengths, ids.astype(kind).tobytes(), None)
+
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 own = encode(text.as_py()) + end
                 docs.append(doc_id)
                 lengths.append(len(own) // 4)
-                ids.append(np.frombuffer(own, np.uint32).astype(np.uint16 if narrow else np.uint32).tobytes())
-                size += lengths[-1]
-                if size >= BLOCK_IDS:
-                    yield pa.RecordBatch.from_pydict({"doc_ids": [docs], "lengths": [lengths], "ids": [b"".join(ids)]}, arrow)
-                    docs, lengths, ids, size = [], [], [], 0
+                texts.append(own)
+                n += lengths[-1]
+                if n >= BLOCK_IDS:
+                    yield block()
+                    docs, lengths, texts, n = [], [], [], 0
         if docs:
-            yield pa.RecordBatch.from_pydict({"doc_ids": [docs], "lengths": [lengths], "ids": [b"".join(ids)]}, arrow)
+            yield block()
+        yield row(None, None, None, counts.tobytes())
 
-    narrow = _vocabulary(tokenizer) <= 1 << 16
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(run, target)
 
 
+def _id_type(size: int) -> type:
+    return np.uint16 if size <= 1 << 16 else np.uint32
+
+
 @lru_cache(maxsize=4)
 def _vocabulary(tokenizer: str) -> int:
     from tokenizers import Tokenizer
@@ -148,20 +166,22 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     Null and empty texts are the end id alone. Other columns are ignored.
     """
     spark, size = documents.sparkSession, _vocabulary(tokenizer)
-    kind = np.uint16 if size <= 1 << 16 else np.uint32
-    blocks = stored(_blocks_of_ids(documents, tokenizer, end_id), "token-ids", compression="zstd")
+    kind = _id_type(size)
+    written = stored(_blocks_of_ids(documents, tokenizer, end_id), "token-ids", compression="zstd")
 
-    def count(batches):
+    def add_up(batches):
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+            for own in batch["counts"]:
+                total += np.frombuffer(own.as_buffer(), np.int64)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
     counts = np.zeros(size, np.int64)  # as large as the vocabulary, not the corpus
-    for row in blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    by_task = written.where("counts is not null").select("counts")
+    for row in by_task.mapInArrow(add_up, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
+    blocks = written.where("ids is not null").select("doc_ids", "lengths", "ids")
     bits = code_lengths(counts)
     codes = [(int(i), int(bits[i])) for i in np.flatnonzero(bits)]
     spark.createDataFrame(codes, "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")

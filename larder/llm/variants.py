@@ -175,7 +175,14 @@ def near_words(words: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     ``words`` holds distinct ``word`` and their ``n``. Returns ``word``, ``near`` and
     ``near_n``, every pair in both directions. Null and empty words are near nothing.
     """
-    words = cut_lineage(words.select("word", F.col("n").cast("long").alias("n")).where("length(word) > 0"))
+    return _near_words(_counted(words), filter_bytes)
+
+
+def _counted(words: DataFrame) -> DataFrame:
+    return cut_lineage(words.select("word", F.col("n").cast("long").alias("n")).where("length(word) > 0"))
+
+
+def _near_words(words: DataFrame, filter_bytes: int) -> DataFrame:
     counts = {row.length: row["count"] for row in words.groupBy(F.length("word").alias("length")).count().collect()}
     alphabet = [ord(row.c) for row in words.select(F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit("(?s)."), F.lit(0)))).alias("c")).distinct().collect()]
     none = words.limit(0).select(F.col("word").alias("edit"), "word", "n")
@@ -195,8 +202,9 @@ def variant_groups(words: DataFrame, times: int = 10, filter_bytes: int = FILTER
     are left out; an empty vocabulary gives an empty result.
     """
     best = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form")))
-    near = near_words(words, filter_bytes).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    known = words.where("length(word) > 0").select("word", F.col("n").cast("long").alias("n")).join(near, "word", "left")
+    words = _counted(words)
+    near = _near_words(words, filter_bytes).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
+    known = words.join(near, "word", "left")
     led = -F.col("best.less") >= times * F.col("n")
     known = cut_lineage(known.select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(led, F.col("best.form")).alias("form"), F.when(led, -F.col("best.less")).alias("form_n")

@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import json
 import os
 import random
 import re
+import unicodedata
 import zlib
 from array import array
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from larder.llm import decontaminate, language, packing, quality, repeats, secrets, simhash, sketches, token_counts, token_files
+from larder.llm import decontaminate, encoding, language, packing, quality, repeats, secrets, simhash, sketches, token_counts, token_files
 from larder.llm.encoding import Encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, start int, item string"
@@ -64,6 +66,39 @@ def test_encoder_equals_the_library(texts, name):
         assert own(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text[:50]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_lines_without_spaces_are_encoded_and_long_chunks_not_remembered(name):
+    library, own = Tokenizer.from_file(tokenizer(name)), Encoder(tokenizer(name))
+    rng = random.Random(7)
+    listed = "\n".join("".join(rng.choices("abcdeü.", k=6)) + rng.choice(["", "", "\n"]) for _ in range(100_000))
+    unspaced = ["".join(rng.choices("的一是不了人我在", k=500)) for _ in range(50)]
+    for text in [listed, *unspaced]:
+        assert own(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+    assert max(map(len, [*own.first, *own.rest])) <= encoding.LONGEST
+
+
+def test_token_counts_of_texts(spark, documents, nothing, texts):
+    path = tokenizer("word_bpe_49k")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = {*json.load(file)["model"]["vocab"]}
+    letters = encoding.byte_letters()
+
+    def count(text):
+        n = 0
+        for word in token_counts.WORDS.findall(unicodedata.normalize("NFC", (text or "").lower())):
+            rest = word.encode().decode("latin-1").translate(letters)
+            while rest:
+                size = next(k for k in range(len(rest), 0, -1) if (rest[:k] + "</w>" * (k == len(rest)) in vocabulary) or rest[:k] in vocabulary)
+                rest, n = rest[size:], n + 1
+        return n
+
+    got = by_id(token_counts.count_tokens(documents, path))
+    assert {n: row.n_tokens for n, row in got.items()} == {n: count(text) for n, text in texts.items()}
+    assert got[400].n_tokens == got[401].n_tokens == 0 and token_counts.count_tokens(nothing, path).count() == 0
+    words = token_counts._counter(path)
+    assert words["的" * 300] > 0 and words["word"] == 1 and {*map(len, words)} == {4}
+
+
 def test_packing_places_every_piece_without_gaps(documents, nothing, texts):
     rows = packing.pack_table(documents, tokenizer("byte_bpe_50k")).collect()
     pieces, sequences, encode = collections.defaultdict(list), collections.defaultdict(list), Encoder(tokenizer("byte_bpe_50k"))
