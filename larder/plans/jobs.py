@@ -24,6 +24,7 @@ from larder.plans import product_analytics as pa
 from larder.plans import quality as qa
 from larder.plans import register_exports as rx
 from larder.plans import reports as rp
+from larder.plans import retention as rt
 from larder.plans import store
 from larder.plans.output import publish
 from larder.plans.rules import StoreRules
@@ -417,6 +418,15 @@ def refill_reminders(spark: SparkSession, root: str) -> DataFrame:
     return ca.refill_reminders(_e(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    tables = stored_tables(spark, root)
+    return rt.product_recommendations(tables["enriched_lines"], tables["products"], rules=RULES)
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return rt.customer_value_forecast(_e(spark, root), rules=RULES)
+
+
 def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return ca.sales_change_drivers(_e(spark, root))
 
