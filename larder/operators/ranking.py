@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
+from larder.session import cut_lineage
+
 
 def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in ``order``; ``order`` must break every tie.
@@ -84,3 +86,27 @@ def rank_below(
         value, (F.col("__before") + F.col("__local")).alias(name)
     )
     return df.join(ranked, value, "left")
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[Column], rank: str = "rank", total: str = "running") -> DataFrame:
+    """Add each row's ``rank`` from 1 in ``order``, and the ``total`` of ``value`` up to and including it.
+
+    ``order`` must break every tie. Rows are sorted over all tasks, each of which
+    ranks and sums its own range; the ranges before it are added from one row
+    for each. So no task sees all rows.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__sum")).select(
+        "__range",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rows_before"),
+        F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"),
+    )
+    within = Window.partitionBy("__range").orderBy(*order)
+    return (
+        ranged.withColumn(rank, F.row_number().over(within))
+        .withColumn(total, F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(F.broadcast(ranges), "__range")
+        .withColumns({rank: F.col(rank) + F.col("__rows_before"), total: F.coalesce(total, F.lit(0)) + F.col("__before")})
+        .drop("__range", "__rows_before", "__before")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import SUM_MONEY, month_end, ratio, weekday_name
-from larder.operators.ranking import top_k_per_group
+from larder.operators.ranking import running_total, top_k_per_group
 from larder.plans.rules import StoreRules
 
 RULES = StoreRules()
@@ -17,21 +17,15 @@ def product_abc_class(E: DataFrame, a_cut: float = 0.8, b_cut: float = 0.95) ->
 
     Products rank by sales (ties by id). A product is A while the share of
     sales ranked above it is below ``a_cut``, B below ``b_cut``, else C.
-    The running sum orders the products of the catalogue, a dimension of
-    fixed size, in one window over one row per product.
     """
     g = E.groupBy("product_id").agg(F.sum("sale_amount").alias("sales"))
-    total = g.agg(F.sum("sales")).scalar()
-    order = [F.col("sales").desc(), F.col("product_id").asc()]
-    w = Window.orderBy(*order)
-    ranked = g.withColumn("sales_rank", F.row_number().over(w).cast("int")).withColumn(
-        "__cum", F.sum("sales").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    ranked = running_total(g, "sales", [F.col("sales").desc(), F.col("product_id").asc()], "sales_rank", "__cum")
+    total = ranked.agg(F.max_by("__cum", "sales_rank")).scalar()
     prior = F.try_divide(F.col("__cum") - F.col("sales"), total)
     return ranked.select(
         "product_id",
         "sales",
-        "sales_rank",
+        F.col("sales_rank").cast("int"),
         ratio("__cum", total).alias("cum_share"),
         F.when(prior < a_cut, "A").when(prior < b_cut, "B").otherwise("C").alias("abc_class"),
     )

@@ -56,31 +56,40 @@ def _all_groups(column: str) -> Column:
 def annual_summary(E: DataFrame) -> DataFrame:
     """Yearly totals plus a grand total row with its own distinct counts.
 
-    The total is an aggregate of its own over all lines, never a sum of the
-    years' distinct counts, and exists even without any line.
+    The fact is read once: each order, customer and product keeps a bit for every
+    year it appears in (bits repeat after 64 years). Keys with equal bits are counted
+    together, so years and total come from a table of few rows. The total row
+    exists even without any line.
     """
-    figures = [
-        _sales().alias("sales"),
-        _pounds().alias("pounds_sold"),
-        _orders().alias("transaction_count"),
-        F.countDistinct("customer_id").alias("known_customer_count"),
-        F.countDistinct("product_id").alias("unique_product_count"),
-        F.count("line_id").alias("transaction_line_count"),  # line numbers are unique
-    ]
-    years = E.groupBy(F.year("order_date").alias("year")).agg(*figures).withColumn("__g", F.lit(0))
-    total = E.agg(*figures).select(F.lit(None).cast("int").alias("year"), "*", F.lit(1).alias("__g"))
-    g = years.unionByName(total)
-    return g.select(
-        "year",
-        (F.col("__g") == 1).alias("is_total"),
-        "sales",
-        "pounds_sold",
-        "transaction_count",
-        "known_customer_count",
-        "unique_product_count",
-        "transaction_line_count",
-        ratio("sales", "transaction_count").alias("avg_order_value"),
+    key = lambda kind, column, *figures: F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("key"), *figures)
+    sums = {"sales": F.col("sale_amount"), "pounds_sold": F.col("pounds_sold"), "lines": F.lit(1)}
+    figures = [c.alias(name) for name, c in sums.items()]
+    none = [F.when(F.lit(False), c).alias(name) for name, c in sums.items()]
+    year = F.year("order_date").alias("year")
+    keys = E.select(year, F.inline(F.array(key("order", "order_id", *figures), key("customer", "customer_id", *none), key("product", "product_id", *none))))
+    add = [F.sum(name).alias(name) for name in sums]
+    seen = keys.groupBy("kind", "key").agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(year, 64))")).alias("years"), F.max("year").alias("latest"), F.max(F.col("year").isNull()).alias("undated"), *add
+    )
+    alike = seen.groupBy("kind", "years", "undated").agg(F.count("key").alias("n"), F.max("latest").alias("latest"), *add)
+    # An order has one date, so its sums belong to one year.
+    latest = F.max("latest").over(Window.partitionBy())
+    age = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda back: F.expr("years").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col("last") - back, F.lit(64)))) != 0)
+    dated = F.transform(F.coalesce(age, F.array().cast("array<int>")), lambda back: F.struct((F.col("last") - back).alias("year"), F.lit(False).alias("is_total")))
+    single = lambda total: F.array(F.struct(F.lit(None).cast("int").alias("year"), F.lit(total).alias("is_total")))
+    groups = F.concat(dated, F.when(F.col("undated"), single(False)).otherwise(F.slice(single(False), 1, 0)), single(True))
+    parts = alike.withColumn("last", latest).select("*", F.inline(groups))
+    empty = E.sparkSession.range(1).select(F.lit(None).cast("int").alias("year"), F.lit(True).alias("is_total"))
+    count = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+    g = parts.unionByName(empty, allowMissingColumns=True).groupBy("year", "is_total").agg(
+        F.sum("sales").cast(SUM_MONEY).alias("sales"),
+        F.sum("pounds_sold").cast("decimal(20,4)").alias("pounds_sold"),
+        count("order").alias("transaction_count"),
+        count("customer").alias("known_customer_count"),
+        count("product").alias("unique_product_count"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("transaction_line_count"),  # line numbers are unique
     )
+    return g.withColumn("avg_order_value", ratio("sales", "transaction_count"))
 
 
 def sales_per_sqft(E: DataFrame, locations: DataFrame) -> DataFrame:

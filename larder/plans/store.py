@@ -61,7 +61,7 @@ def _build_key(spark: SparkSession, root: str, rules: StoreRules) -> str:
 def _published(spark: SparkSession, root: str, key: str) -> str | None:
     """Folder of the finished build of these inputs, if there is one."""
     try:
-        rows = spark.read.parquet(table_dir(spark, root, "published", key)).collect()
+        rows = spark.read.schema("build string").parquet(table_dir(spark, root, "published", key)).collect()
     except AnalysisException:
         return None
     return rows[0]["build"] if rows else None
@@ -109,9 +109,11 @@ def stored_tables(spark: SparkSession, root: str, rules: StoreRules = StoreRules
     """The warehouse tables of ``root``, built if these extracts and rules have no build yet."""
     with _build_lock:
         key = _build_key(spark, root, rules)
-        if _published(spark, root, key) is None:
+        build = _published(spark, root, key)
+        if build is None:
             _rebuild(spark, root, rules)
-        return StoredTables(spark, root, _published(spark, root, key))
+            build = _published(spark, root, key)
+        return StoredTables(spark, root, build)
 
 
 def run_reports(

@@ -35,7 +35,8 @@ def read_extract(
     register exports do, timestamps in ``timestamp_format`` and NULL as
     ``null_value`` (an unquoted empty field by default). Values are kept as
     exported, surrounding blanks included. A CSV header that lacks a column or
-    has them in another order stops the job with an error.
+    has them in another order stops the job with an error, and so does a value
+    that its column's type can't hold; ``split_csv`` sets such rows apart instead.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -44,7 +45,7 @@ def read_extract(
         return (
             reader.option("header", True)
             .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
+            .option("mode", "FAILFAST")
             .option("timestampNTZFormat", timestamp_format)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

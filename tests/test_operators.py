@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import rows as rw
 from larder.operators.integrity import carry_key_change, delete_descendants
-from larder.operators.ranking import top_k_with_totals
+from larder.operators.ranking import running_total, top_k_with_totals
 from larder.plans import jobs
 from larder.plans import quality as qa
 from larder.plans import reports as rp
@@ -197,3 +197,24 @@ def test_subcategories_are_renamed_and_products_priced_by_range(spark):
     assert {r.subcategory_id: r.subcategory for r in subs.collect()} == {1: "Oils", 2: "Salts"}
     priced = pricing_type(products, subs, categories, rules)
     assert {r.product_id for r in priced.where("pricing_type = 'Each'").collect()} == {2, 3, 5}
+
+
+def test_running_totals_over_many_ranges(spark):
+    rows = [(n, n * 7919 % 50 - 5) for n in range(1000)]
+    df = running_total(spark.createDataFrame(rows, "id int, v int").repartition(7), "v", [F.col("v").desc(), F.col("id")])
+    total = 0
+    for rank, (row, (n, v)) in enumerate(zip(df.orderBy("rank").collect(), sorted(rows, key=lambda r: (-r[1], r[0]))), 1):
+        total += v
+        assert tuple(row) == (n, v, rank, total)
+
+
+def test_annual_summary_reads_the_fact_once(spark, sf001, capsys):
+    E = jobs.stored_tables(spark, sf001)["enriched_lines"]
+    rp.annual_summary(E).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
+def test_products_are_not_ranked_in_one_task(spark, sf001, capsys):
+    jobs.product_abc_class(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "row_number() windowspecdefinition(__range" in plan and "row_number() windowspecdefinition(sales" not in plan

@@ -111,6 +111,8 @@ def test_csv_headers_are_checked_and_malformed_rows_set_apart(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, 2, datetime.date(2020, 1, 1)), (5, 6, None)]
     assert rows.select("a").count() == 2
     assert {r.malformed for r in malformed.collect()} == {"1,x,2020-01-01", "3,4"}
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, str(good), schema).collect()
     swapped = tmp_path / "swapped.csv"
     swapped.write_text("b,a,day\n1,2,2020-01-01\n")
     with pytest.raises(Exception, match="(?i)header"):
