@@ -16,6 +16,7 @@ processing-time trigger runs continuously.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from larder.plans.rules import StoreRules
 from larder.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from larder.streaming.engine import IncrementalWarehouse, latest
+from larder.streaming.line_store import WIDTH, LineStore
 
 HEADER_COLUMNS = ORDER_HEADERS.fieldNames()
 LINE_COLUMNS = ORDER_LINES.fieldNames()
@@ -70,6 +72,18 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, lines
 
 
+def drain(stream: DataFrame, merge: Callable[[DataFrame, int], None], state_dir: str, name: str) -> None:
+    """Hand every micro-batch that is available to ``merge``, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .queryName(name)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run(
     spark: SparkSession,
     headers_dir: str | None,
@@ -94,37 +108,29 @@ def run(
         if seq is not None and on_merge is not None:
             on_merge(warehouse, seq)
 
-    query = (
-        extract_stream(spark, headers_dir, lines_dir, files_per_trigger)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .queryName(name)
-        .start()
-    )
-    query.awaitTermination()
+    drain(extract_stream(spark, headers_dir, lines_dir, files_per_trigger), merge, state_dir, name)
     return warehouse
 
 
 # ------------------------------------------------------------------ jobs
 
 
-def resume_line_stream(
-    spark: SparkSession, headers_dir: str, lines_dir: str, catalog_root: str, state_dir: str
-) -> DataFrame:
+def resume_line_stream(spark: SparkSession, headers_dir: str, lines_dir: str, state_dir: str, width: int = WIDTH) -> DataFrame:
     """The warehouse line table fed by the two streams.
 
-    Lines wait in the landed table until their header arrives; the current
-    line table holds each clean line once, and is written out compacted
-    after each run.
+    Lines wait among the received rows until their header arrives; the table
+    holds each clean line once. Each micro-batch writes only the ranges of
+    ``width`` order numbers that it touches.
     """
-    w = run(spark, headers_dir, lines_dir, catalog_root, state_dir, "line_stream")
-    lines = w.current_enriched().select(
-        "line_id", "order_id", "product_id", "quantity", "line_price_each", "sale_amount", "cost"
-    )
-    path = os.path.join(state_dir, "lines")
-    lines.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store = LineStore(spark, os.path.join(state_dir, "lines"), width)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch.persist()  # read for its headers and for its lines
+        store.merge(f"line_stream-{epoch}", *split_batch(batch))
+        batch.unpersist()
+
+    drain(extract_stream(spark, headers_dir, lines_dir), merge, state_dir, "line_stream")
+    return store.lines()
 
 
 def streaming_daily_sales(
