@@ -35,7 +35,8 @@ def words(text: Column) -> Column:
 def _rare_places(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """``term``, ``item`` and ``place`` of the rarest words of every window of every item.
 
-    Words that no document has are left out, so that edited copies are found by the others.
+    A window that an item repeats counts once, at its first place. Words that no document has
+    are left out, so that edited copies are found by the others.
     """
     terms = cut_lineage(items.select("item", F.size("item_words").alias("n"), F.posexplode("item_words").alias("place", "term")))
     vocabulary = small_side(terms.select("term").distinct(), row_bytes=64)
@@ -43,7 +44,9 @@ def _rare_places(documents: DataFrame, items: DataFrame, window: int) -> DataFra
     counted = terms.join(found, "term")
     # The windows that a place belongs to, by their beginnings.
     first, last = F.greatest(F.col("place") - window + 1, F.lit(0)), F.greatest(F.least(F.col("place"), F.col("n") - window), F.lit(0))
-    spread = counted.withColumn("begin", F.explode(F.sequence(first, last)))
+    begins = F.sequence(F.lit(0), F.greatest(F.size("item_words") - window, F.lit(0)))
+    windows = items.select("item", "item_words", F.explode(begins).alias("begin")).groupBy("item", F.slice("item_words", F.col("begin") + 1, window)).agg(F.min("begin").alias("begin"))
+    spread = counted.withColumn("begin", F.explode(F.sequence(first, last))).join(windows.select("item", "begin"), ["item", "begin"], "left_semi")
     rank = F.row_number().over(Window.partitionBy("item", "begin").orderBy("count", "place"))
     return spread.withColumn("rank", rank).where(F.col("rank") <= NEAR).select("term", "item", "place", "n").distinct()
 

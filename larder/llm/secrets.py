@@ -143,7 +143,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret replaced by ``mark``; all other text and columns stay."""
-    found = find_secrets(documents).withColumnRenamed("doc_id", "_found_id")
+    # The documents may have columns of these names themselves.
+    found = find_secrets(documents).select(F.col("doc_id").alias("_found_id"), F.col("secrets").alias("_found"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
@@ -151,9 +152,9 @@ def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         part = F.concat(F.substring("text", state.at + 1, s.start - state.at), F.lit(mark))
         return F.struct(F.greatest(state.at, s.end).alias("at"), F.when(fresh, F.concat(state.out, part)).otherwise(state.out).alias("out"))
 
-    clean = F.aggregate("secrets", start, step, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
+    clean = F.aggregate("_found", start, step, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
     joined = documents.join(found, F.col("doc_id") == F.col("_found_id"), "left")
-    return joined.withColumn("text", F.when(F.col("secrets").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)
+    return joined.withColumn("text", F.when(F.col("_found").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -291,6 +291,50 @@ def test_texts_in_several_languages_stay(spark):
     assert all(mixed[n].languages == [groups[n % 3]] and mixed[n].score == 1 for n in range(30))
 
 
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    """Each stage on nulls, empty texts and a column that operators use themselves; all texts are made up."""
+    rng = random.Random(8)
+    speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(4, 9))) for _ in range(n))
+    texts = {n: (speak("abcdefgh" if n % 2 else "qrstuvwx", 60), "ab" if n % 2 else "uv") for n in range(40)}
+    passage = speak("abcdefgh", 20)
+    texts |= {50: (texts[1][0], None), 51: (speak("qrstuvwx", 80), None), 52: (None, "ab"), 53: ("", None), 54: ("12 !", None)}
+    texts |= {55: (f"{speak('abcdefgh', 30)} {passage}", "ab"), 56: (f"{speak('abcdefgh', 50)} password = 'abcdefgh1'", "ab")}
+    rows = [(n, text, lang, "s", len(text or ""), "x") for n, (text, lang) in texts.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, secrets string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b", passage), ("n", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stages, kept = dict(corpus_pipeline.STAGES), {}
+    for name, stage in stages.items():
+        own = stage(spark, documents, str(tmp_path))
+        kept[name] = by_id(own) if name != "packing" else {row.doc_id for row in own.collect()}
+        assert name == "packing" or own.columns == documents.columns
+        assert stage(spark, documents.limit(0), str(tmp_path)).count() == 0
+    assert kept["language"].keys() == texts.keys() - {52, 53, 54}
+    assert (kept["language"][50].lang, kept["language"][51].lang, kept["language"][1].lang) == ("ab", "uv", "ab")
+    assert kept["near duplicates"].keys() == texts.keys() - {50, 53, 54} | ({54} & kept["near duplicates"].keys())
+    assert kept["benchmark passages"].keys() == texts.keys() - {55}
+    assert kept["secrets"].keys() == texts.keys() and kept["secrets"][56].text.endswith(" [secret]'") and kept["secrets"][52].text is None
+    assert kept["packing"] == texts.keys()
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == texts.keys() - {50, 52, 53, 54, 55}
+
+
+def test_repetitive_items_and_texts(spark):
+    words = ["one", "two"] * 1000
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, "two one"), (3, " ".join(words[:13] + ["x"] + words[:12]))], "doc_id long, text string")
+    got = by_id(decontaminate.benchmark_matches(documents, documents.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")))
+    assert {n: row.n_hit for n, row in got.items()} == {1: 2000, 2: 0, 3: 13}
+
+
+def test_random_tokens_are_found(spark):
+    """Uniformly random tokens, made up for the test, among ordinary long words."""
+    rng, kinds = random.Random(9), ["0123456789abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]
+    tokens = {n: "".join(rng.choices(kinds[n % 3], k=rng.choice([24, 32, 40, 64]))) for n in range(150)}
+    rows = [(n, f"see {token} here") for n, token in tokens.items()] + [(1000 + n, "unausgesprochenlichkeiten " * 3) for n in range(50)]
+    got = by_id(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert len(got.keys() & tokens.keys()) >= 0.93 * len(tokens) and max(got) < 1000
+    assert all([(s.kind, s.start, s.end) for s in got[n].secrets] == [("random", 4, 4 + len(tokens[n]))] for n in got)
+
+
 def test_longest_match_counts():
     rng = random.Random(4)
     tokens = {*"abc", *(f"{c}</w>" for c in "abc")} | {"".join(rng.choices("abc", k=rng.randint(2, 6))) + rng.choice(["", "</w>"]) for _ in range(60)}
