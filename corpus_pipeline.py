@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import decontaminate, language, packing, secrets, simhash
 from larder.llm.common import read_documents, small_side, stored
+from larder.session import cut_lineage
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -21,31 +22,37 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters. Texts in several languages stay, and every text does if no language can be learned."""
+    """Drop texts without letters and name the main language of texts whose ``lang`` is missing.
+
+    Texts in several languages stay, and every text does, as it is, if no language can be learned.
+    """
     model = language.fit(documents)
     if not model[0]:
         return documents
-    return _without(documents, language.identify(documents, model).where(F.col("lang_pred") == language.UNKNOWN))
+    found = cut_lineage(language.identify(documents, model).select("doc_id", "lang_pred"))
+    unnamed = found.join(documents.where("lang is null").select("doc_id"), "doc_id")
+    named = documents.join(small_side(unnamed, row_bytes=16), "doc_id", "left").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return _without(named.select(*documents.columns), found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates. Null and wordless texts are alike."""
     return _without(documents, simhash.near_duplicates(documents).where("doc_id <> component_id"))
 
 
 def unseen_benchmarks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat passages of the benchmark."""
+    """Drop documents that repeat passages of the benchmark; null and empty texts repeat none."""
     found = decontaminate.benchmark_matches(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return _without(documents, found.where(decontaminate.contaminated()))
 
 
 def redacted(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Mask secrets; every document stays."""
+    """Mask secrets; every document stays, null and empty texts as they are."""
     return secrets.redact(documents).withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Place what is left in training sequences."""
+    """Place what is left in training sequences; a null or empty text is its end mark alone."""
     return packing.pack_table(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
