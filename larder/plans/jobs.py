@@ -18,7 +18,9 @@ from larder.plans import catalog_edits as ce
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
 from larder.plans import forecast as fc
+from larder.plans import levels as lv
 from larder.plans import lines as ln
+from larder.plans import names as nm
 from larder.plans import orders as od
 from larder.plans import product_analytics as pa
 from larder.plans import quality as qa
@@ -438,6 +440,20 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return pa.product_price_history(_e(spark, root))
 
 
+def pounds_at_day_price(spark: SparkSession, root: str) -> DataFrame:
+    tables = stored_tables(spark, root)
+    history = pa.product_price_history(tables["enriched_lines"], RULES)
+    return pa.pounds_at_day_price(tables["lines"], tables["orders"], history, tables["products"])
+
+
+def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return nm.product_name_variants(load_raw_tables(spark, root).products)
+
+
+def sales_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return lv.sales_level_shifts(_e(spark, root))
+
+
 def product_abc_class(spark: SparkSession, root: str) -> DataFrame:
     return pa.product_abc_class(_e(spark, root))
 

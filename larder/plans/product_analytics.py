@@ -225,3 +225,26 @@ def product_price_history(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
     )
     following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
     return periods.select("product_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), "price", "line_count")
+
+
+def pounds_at_day_price(lines: DataFrame, orders: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
+    """Pounds of each line, from the product's price on the day of the order.
+
+    ``history`` has the periods of ``product_price_history``. Prices are carried forward
+    over the days on which a product was sold, one row a day, and lines then find
+    theirs by product and day. Where no period holds the day, the catalogue's price counts.
+    """
+    dated = lines.join(orders.select("order_id", "order_date"), "order_id", "left")
+    days = dated.where("order_date is not null").select("product_id", "order_date").distinct()
+    starts = history.select("product_id", F.col("valid_from").alias("order_date"), F.col("price").alias("day_price"))
+    so_far = Window.partitionBy("product_id").orderBy("order_date")
+    prices = days.join(starts, ["product_id", "order_date"], "left").withColumn("day_price", F.last("day_price", ignorenulls=True).over(so_far))
+    priced = dated.join(prices, ["product_id", "order_date"], "left").join(products.select("product_id", "pricing_type", "price_each"), "product_id", "left")
+    priced = priced.withColumn("day_price", F.coalesce("day_price", "price_each").cast("decimal(8,2)"))
+    pounds = F.round(F.try_divide("sale_amount", "day_price"), 4)
+    return priced.select(
+        "line_id",
+        "product_id",
+        "day_price",
+        F.when(F.col("pricing_type") == "PerPound", pounds).when(F.col("pricing_type") == "Each", 0).cast("decimal(18,4)").alias("pounds"),
+    )

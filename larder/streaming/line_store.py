@@ -58,7 +58,7 @@ class LineStore:
 
     def _published(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(T._parse_datatype_string(PUBLISHED)).parquet(self._path("published", "*"))
+            return self.spark.read.schema(PUBLISHED).parquet(self._path("published", "*"))
         except AnalysisException:
             return None
 
