@@ -15,7 +15,7 @@ import unicodedata
 from array import array
 from functools import lru_cache
 
-#: Chunks that a worker remembers, and the most characters of one, so that it takes some 200 MB at most.
+#: Chunks that a worker remembers for a tokenizer, and the most characters of one: some 200 MB at most.
 REMEMBERED, LONGEST = 1_000_000, 40
 #: A line break between two words.
 BREAK = re.compile(r"(?<=\S)\n(?=\S)")
@@ -42,6 +42,7 @@ class _Chunks(dict):
     def __init__(self, tokenizer, space: bool, newline: bytes, after: _Chunks | None = None):
         super().__init__()
         self.prefix, self.newline, self.after = " " * space, newline, self if after is None else after
+        self.room = REMEMBERED
         self.mark = self.prefix.translate(self.letters)
         self.model = tokenizer.model.tokenize
         self.whole = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -58,7 +59,7 @@ class _Chunks(dict):
             ids = self[chunk[:-1]] + self.after[chunk[-1]]
         else:
             ids = self.whole(self.prefix + chunk)
-        if len(chunk) <= LONGEST and len(self) < REMEMBERED:
+        if len(chunk) <= LONGEST and len(self) < self.room:
             self[chunk] = ids
         return ids
 
@@ -84,6 +85,8 @@ class Encoder:
         self.first = _Chunks(tokenizer, False, b"")
         self.first.newline = self.first.whole("\n") if self.keeps_space else b""
         self.rest = _Chunks(tokenizer, True, self.first.newline, self.first) if self.keeps_space else self.first
+        if self.keeps_space:
+            self.first.room = self.rest.room = REMEMBERED // 2
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
