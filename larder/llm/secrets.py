@@ -11,6 +11,8 @@ among tokens of similar length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,9 +44,39 @@ WORD_REPEATS, WORD_CHANGES = 0.075, 0.06
 #: Standard deviations at which a test rejects randomness.
 REJECT = 3.3
 FALSE_SHARE = 0.01
+#: Characters of a text that are looked through to cut out one of its parts.
+BLOCK = 2048
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` and its lambdas refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each integer of an array combined with all before it, for sums and maxima of integers from 0.
+
+    Long arrays are handled in runs of about the square root of their length, as
+    every step of an aggregate copies what it has gathered.
+    """
+    start = lambda at: F.struct(at.alias("at"), F.array().cast("array<int>").alias("out"))
+
+    def one(state: Column, value: Column) -> Column:
+        return _once(combine(state.at, value), lambda at: F.struct(at.alias("at"), F.concat(state.out, F.array(at)).alias("out")))
+
+    def run(state: Column, part: Column) -> Column:
+        own = F.aggregate(part, start(state.at), one)
+        return _once(own, lambda o: F.struct(o.at.alias("at"), F.concat(state.out, o.out).alias("out")))
+
+    def whole(every: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(every))).cast("int")
+        parts = F.transform(F.sequence(F.lit(1), F.size(every), size), lambda k: F.slice(every, k, size))
+        return F.when(F.size(every) > 0, F.aggregate(parts, start(F.lit(0)), run, lambda state: state.out)).otherwise(F.array().cast("array<int>"))
+
+    return _once(values, whole)
+
+
 def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
     """Leftmost matches that don't overlap, with a value of ``least`` characters or more.
 
@@ -52,15 +84,10 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1)
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    sizes = F.zip_with(F.split(text, pattern, -1), found, lambda gap, own: F.struct(F.length(gap).alias("gap"), F.length(own).alias("own")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("out"))
-
-    def step(state: Column, size: Column) -> Column:
-        begin = state.at + size.gap
-        end = begin + F.coalesce(size.own, F.lit(0))
-        return F.struct(end.alias("at"), F.concat(state.out, F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("out"))
-
-    places = F.slice(F.aggregate(sizes, start, step, lambda state: state.out), F.lit(1), F.size(found))
+    # A match ends where all gaps and matches up to it do.
+    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, own: F.length(gap) + F.length(own))
+    ends = running(F.filter(steps, lambda step: step.isNotNull()), lambda a, b: a + b)
+    places = F.zip_with(ends, found, lambda end, own: F.struct((end - F.length(own)).alias("start"), end.alias("end")))
     all_spans = F.zip_with(places, values, lambda p, v: F.struct(p.start.alias("start"), p.end.alias("end"), F.lit(kind).alias("kind"), v.alias("value")))
     # Most texts have no match and are read once.
     return F.when(text.rlike(pattern), F.filter(all_spans, lambda s: F.length(s.value) >= least)).otherwise(F.array().cast(SPAN))
@@ -121,6 +148,21 @@ def discoveries(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFram
     return classed.join(least, "band").where("random and level >= least").select(*tested.columns)
 
 
+def _apart(known: Column, others: Column) -> Column:
+    """Those of the ``others``, which don't overlap each other, that overlap no ``known`` span."""
+    marked = lambda spans, other: F.transform(spans, lambda s: F.struct(s.start.alias("start"), F.lit(other).alias("other"), s.end.alias("end"), s.alias("span")))
+
+    def free(every: Column) -> Column:
+        reached = running(F.transform(every, lambda s: F.when(s.other == 0, s.end).otherwise(0)), F.greatest)
+        following = F.concat(F.slice(every, F.lit(2), F.size(every)), F.array(F.lit(None)))
+        # A known span that begins inside a token comes right after it.
+        clear = F.zip_with(reached, following, lambda end, after: F.struct(end.alias("end"), after.start.alias("after")))
+        chosen = F.zip_with(every, clear, lambda s, c: F.when((s.other == 1) & (c.end <= s.start) & (c.after.isNull() | (c.after >= s.end)), s.span))
+        return F.filter(chosen, lambda span: span.isNotNull())
+
+    return _once(F.array_sort(F.concat(marked(known, 0), marked(others, 1))), free)
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets`` of the documents that have any.
 
@@ -132,7 +174,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     known = F.concat(*(spans(text, *pattern) for pattern in PATTERNS))
     looked = documents.select("doc_id", known.alias("known"), spans(text, "random", CANDIDATE).alias("others"))
     # Tokens that a pattern has found already aren't tested.
-    free = F.filter("others", lambda o: ~F.exists("known", lambda k: (k.start < o.end) & (o.start < k.end)))
+    free = F.when((F.size("known") > 0) & (F.size("others") > 0), _apart(F.col("known"), F.col("others"))).otherwise(F.col("others"))
     found = cut_lineage(looked.select("doc_id", F.explode(F.concat("known", free)).alias("s")).select("doc_id", "s.*"))
     others = discoveries(randomness(found.where("kind = 'random'"))).select("doc_id", "start", "end", "kind")
     every = found.where("kind <> 'random'").select("doc_id", "start", "end", "kind").unionByName(others)
@@ -141,18 +183,27 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     return every.groupBy("doc_id").agg(F.transform(ordered, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))).alias("secrets"))
 
 
+def _masked(blocks: Column, length: Column, found: Column, mark: str) -> Column:
+    """A text, given in ``blocks`` of equal length, with ``mark`` for each run of overlapping spans."""
+
+    def part(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.concat_ws("", near), start - first * BLOCK + 1, end - start)
+
+    def pieces(reached: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), reached)
+        shown = F.zip_with(F.slice(before, F.lit(1), F.size(found)), found, lambda at, s: F.when(s.start >= at, F.concat(part(at, s.start), F.lit(mark))))
+        return F.concat(F.concat_ws("", shown), part(F.element_at(before, -1), length))
+
+    return _once(running(F.transform(found, lambda s: s.end), F.greatest), pieces)
+
+
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret replaced by ``mark``; all other text and columns stay."""
     # The documents may have columns of these names themselves.
     found = find_secrets(documents).select(F.col("doc_id").alias("_found_id"), F.col("secrets").alias("_found"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        fresh = s.start >= state.at  # otherwise it overlaps the secret before
-        part = F.concat(F.substring("text", state.at + 1, s.start - state.at), F.lit(mark))
-        return F.struct(F.greatest(state.at, s.end).alias("at"), F.when(fresh, F.concat(state.out, part)).otherwise(state.out).alias("out"))
-
-    clean = F.aggregate("_found", start, step, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
+    clean = _once(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: _masked(blocks, F.length("text"), F.col("_found"), mark))
     joined = documents.join(found, F.col("doc_id") == F.col("_found_id"), "left")
     return joined.withColumn("text", F.when(F.col("_found").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)
 

@@ -8,12 +8,8 @@ Short texts would keep almost nothing, so a sketch has its smallest hashes too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from larder.llm.common import read_documents, small_side
-from larder.session import cut_lineage
 
 SHINGLE = 5
 #: A sketch keeps one hash in so many.
@@ -22,8 +18,6 @@ SCALE = 8
 LEAST = 32
 BOUND = -(1 << 63) + (1 << 64) // SCALE
 TOP = (1 << 63) - 1
-#: Width of the ranges of ``doc_id`` in which neighbours are looked up.
-RANGE = 256
 
 
 def sketch(text: Column, shingle: int = SHINGLE) -> Column:
@@ -39,13 +33,13 @@ def sketch(text: Column, shingle: int = SHINGLE) -> Column:
 def _kept(words: Column, shingle: int) -> Column:
     places = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle, F.lit(0)))
     hashes = F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(shingle))))
+    return F.when(F.size(words) > 0, F.transform(F.array(hashes), _chosen)[0]).otherwise(F.array().cast("array<bigint>"))
 
-    def chosen(all_hashes: Column) -> Column:
-        below = F.array_distinct(F.filter(all_hashes, lambda h: h < BOUND))
-        smallest = F.slice(F.array_sort(F.array_distinct(all_hashes)), 1, LEAST)
-        return F.when(F.size(below) >= LEAST, F.array_sort(below)).otherwise(smallest)
 
-    return F.when(F.size(words) > 0, F.transform(F.array(hashes), chosen)[0]).otherwise(F.array().cast("array<bigint>"))
+def _chosen(hashes: Column) -> Column:
+    below = F.array_distinct(F.filter(hashes, lambda h: h < BOUND))
+    smallest = F.slice(F.array_sort(F.array_distinct(hashes)), 1, LEAST)
+    return F.when(F.size(below) >= LEAST, F.array_sort(below)).otherwise(smallest)
 
 
 def _reach(kept: Column) -> Column:
@@ -77,52 +71,25 @@ def as_text(kept: Column) -> Column:
     return F.concat_ws("", F.transform(kept, lambda h: F.lpad(F.hex(h), 16, "0")))
 
 
-def successors(ids: DataFrame) -> DataFrame:
-    """``doc_id`` and ``next_id``, the next larger id; the smallest follows the largest."""
-    ranged = cut_lineage(ids.select("doc_id").repartitionByRange("doc_id").withColumn("block", F.spark_partition_id()))
-    # One row for each partition.
-    firsts = ranged.groupBy("block").agg(F.min("doc_id").alias("first"))
-    order = Window.orderBy("block")
-    lowest = F.min("first").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    firsts = firsts.select("block", F.coalesce(F.lead("first").over(order), lowest).alias("after"))
-    following = F.lead("doc_id").over(Window.partitionBy("block").orderBy("doc_id"))
-    return ranged.withColumn("following", following).join(firsts, "block").select("doc_id", F.coalesce("following", "after").alias("next_id"))
-
-
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the ``next_text`` in order of ids; texts are shuffled once.
-
-    Documents are gathered by ranges of ids, and the first document after a
-    range is sent to that range as well. Null texts become empty.
-    """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    group = lambda c: F.floor(F.col(c) / RANGE)
-    leaving = successors(documents).where((group("doc_id") != group("next_id")) | (F.col("next_id") <= F.col("doc_id")))
-    leaving = small_side(leaving.select(F.col("doc_id").alias("at"), "next_id"), row_bytes=16)
-    sent = texts.join(leaving, F.col("doc_id") == F.col("next_id")).select("at", F.lit(1).alias("guest"), "text")
-    rows = texts.select(F.col("doc_id").alias("at"), F.lit(0).alias("guest"), "text").unionByName(sent)
-    order = Window.partitionBy(group("at")).orderBy("at", "guest")
-    return rows.withColumn("next_text", F.lead("text").over(order)).where("guest = 0").select(F.col("at").alias("doc_id"), "text", "next_text")
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of everything that two texts' sketches describe."""
+    return F.transform(F.array(F.concat(a, b)), _chosen)[0]
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint a folder's ``documents`` and compare each with an edited copy and with the next one.
+def compare_texts(texts: DataFrame, key: str, text: str, others: list[str]) -> DataFrame:
+    """Sketch the ``text`` of every row and compare it with the row's ``others``.
 
-    In the copy, the last quarter gives way to the beginning of the next document.
+    Returns the key, ``fingerprint``, and for each other text ``<name>_fingerprint``,
+    ``near_<name>`` (likeness) and ``contained_in_<name>``. Null and empty texts have
+    an empty fingerprint and are alike.
     """
-    return edited_likeness(read_documents(spark, folder))
-
-
-def edited_likeness(documents: DataFrame) -> DataFrame:
-    n = F.length("text")
-    quarter = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    made = with_next_text(documents).select(
-        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), sketch(F.col("text")).alias("own"), sketch(F.col("next_text")).alias("next")
-    )
-    made = made.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", sketch(F.col("edited")).alias("changed"), "next")
-    return made.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
-        containment(F.col("own"), F.col("changed")).alias("contained_in_edited"),
-    )
+    made = texts.select(key, sketch(F.col(text)).alias("_own"), *(sketch(F.col(name)).alias(f"_{k}") for k, name in enumerate(others)))
+    out = [as_text(F.col("_own")).alias("fingerprint")]
+    for k, name in enumerate(others):
+        other = F.col(f"_{k}")
+        out += [
+            as_text(other).alias(f"{name}_fingerprint"),
+            likeness(F.col("_own"), other).alias(f"near_{name}"),
+            containment(F.col("_own"), other).alias(f"contained_in_{name}"),
+        ]
+    return made.select(key, *out)

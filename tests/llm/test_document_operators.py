@@ -246,22 +246,61 @@ def test_secrets_are_found_and_masked(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0 and secrets.redact(nothing).columns == nothing.columns
 
 
-def test_sketches_estimate_likeness(documents, nothing, texts):
+def test_sketches_estimate_likeness(spark, nothing, texts):
     def shingles(text):
-        words = text.lower().split()
+        words = (text or "").lower().split()
         return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
-    got, order, off = by_id(sketches.edited_likeness(documents)), sorted(texts), []
-    for n, after in zip(order, order[1:] + order[:1]):
-        text, following = texts[n] or "", texts[after] or ""
-        cut = len(text) // 4
-        edited = text[: len(text) - cut] + following[:cut]
-        assert got[n].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got[n].n_chars == len(text)
-        a, b = shingles(text), shingles(edited)
-        off.append(abs(got[n].near_edited - (len(a & b) / len(a | b) if a | b else 1)))
+    order = sorted(texts)
+    edited = {n: (texts[n] or "")[: len(texts[n] or "") * 3 // 4] + " " + (texts[after] or "")[:300] for n, after in zip(order, order[1:] + order[:1])}
+    rows = [(n, text, edited[n], n) for n, text in texts.items()]
+    both = spark.createDataFrame(rows, "doc_id long, text string, other string, fingerprint long")
+    got, off = by_id(sketches.compare_texts(both, "doc_id", "text", ["other"])), []
+    for n, text in texts.items():
+        a, b = shingles(text), shingles(edited[n])
+        off.append(abs(got[n].near_other - (len(a & b) / len(a | b) if a | b else 1)))
+        off.append(abs(got[n].contained_in_other - (len(a & b) / len(a) if a else 1)))
     assert max(off) < 0.35 and sum(off) / len(off) < 0.08
-    assert got[300].fingerprint == got[3].fingerprint
-    assert sketches.edited_likeness(nothing).count() == 0
+    assert got[300].fingerprint == got[3].fingerprint and got[400].fingerprint == ""
+    assert sketches.compare_texts(nothing, "doc_id", "text", ["source"]).count() == 0
+
+
+def test_merged_sketches_describe_both_texts(spark, texts):
+    """Shingles do not cross a text's end, so the merged sketch is that of all shingles of both."""
+    long, short = texts[406].split(), texts[3].split()
+    pairs = [(long[:5000], long[4996:]), (short[:40], short[36:]), (long, short[:9]), (short, [])]
+    rows = [(n, " ".join(a), " ".join(b)) for n, (a, b) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "doc_id long, a string, b string")
+    a, b = sketches.sketch(df.a), sketches.sketch(df.b)
+    for row in df.select("doc_id", a.alias("a"), b.alias("b"), sketches.merged(a, b).alias("both"), sketches.merged(b, a).alias("turned")).collect():
+        every = sorted({*row.a, *row.b})
+        assert row.both == row.turned and {*row.both} <= {*every} and row.both == every[: len(row.both)] and len(row.both) >= min(len(every), sketches.LEAST)
+    whole = df.where("doc_id = 0").select(sketches.sketch(F.lit(texts[406])).alias("whole"), sketches.merged(a, b).alias("both")).first()
+    assert whole.whole == whole.both
+
+
+def test_known_secrets_equal_plain_search(spark, tmp_path):
+    """Patterns that overlap, many times in one text; all credentials are made up for the test."""
+    rng = random.Random(11)
+    parts = ["token=", "API-key: ", "PassWord = '", "AKIA", "0a1b2c3d" * 4, "Q7" * 8, "=", ".", " ", "é", "😀", "\n", "secret", "abcdefgh", "'", "x" * 20]
+    texts = {n: "".join(rng.choices(parts, k=rng.randint(0, 60))) for n in range(200)} | {300: None, 301: "token=abcdefgh1 " * 20_000}
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    got, masked = by_id(secrets.document_secrets(spark, str(tmp_path))), by_id(secrets.redact(df))
+    assert got.keys() == texts.keys()
+    for n, text in texts.items():
+        known = []
+        for place, (kind, pattern, group, least) in enumerate(secrets.PATTERNS):
+            known += [(m.start(), place, m.end(), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(known))
+        assert got[n].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), n
+        assert (got[n].n_assign, got[n].n_access, got[n].n_hex) == tuple(sum(k[1] == place for k in known) for place in range(3))
+        found = [(int(start), int(end), kind) for kind, start, end in (span.split(":") for span in got[n].spans.split(",") if span)]
+        assert not any(kind == "random" and start < k[2] and k[0] < end for start, end, kind in found for k in known[:1000])
+        out, at = "", 0
+        for start, end, _ in found:
+            out, at = out + (text[at:start] + "[secret]" if start >= at else ""), max(at, end)
+        assert masked[n].text == (None if text is None else out + text[at:])
 
 
 def test_languages(spark, documents, nothing):
