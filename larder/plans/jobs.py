@@ -15,6 +15,7 @@ from larder.plans import approx as ax
 from larder.plans import baskets as bs
 from larder.plans import catalog as cat
 from larder.plans import catalog_edits as ce
+from larder.plans import channels as ch
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
 from larder.plans import forecast as fc
@@ -25,6 +26,7 @@ from larder.plans import orders as od
 from larder.plans import product_analytics as pa
 from larder.plans import quality as qa
 from larder.plans import register_exports as rx
+from larder.plans import renames as rn
 from larder.plans import reports as rp
 from larder.plans import retention as rt
 from larder.plans import store
@@ -228,6 +230,14 @@ def normalize_sales_exports(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, exports.orders, root, "register", "orders")
 
 
+def combine_sales_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales lines of the store and of the market stall as one table."""
+    t, catalog = stored_tables(spark, root), _w(spark, root).catalog
+    exports = rx.normalize(spark.read.parquet(table_path(root, "register_exports")))
+    lines = ch.combine_sales_channels(t["enriched_lines"], t["orders"], t["products"], exports, catalog, RULES)
+    return publish(spark, lines, root, "all_channels")
+
+
 # ----------------------------------------------------------------- reports
 
 
@@ -446,6 +456,18 @@ def pounds_at_day_price(spark: SparkSession, root: str) -> DataFrame:
     return pa.pounds_at_day_price(tables["lines"], tables["orders"], history, tables["products"])
 
 
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    tables = stored_tables(spark, root)
+    history = pa.product_price_history(tables["enriched_lines"], RULES)
+    return pa.price_change_effect(tables["lines"], tables["orders"], history)
+
+
+def subcategory_rename_history(spark: SparkSession, root: str) -> DataFrame:
+    tables = stored_tables(spark, root)
+    log = spark.read.parquet(table_path(root, "subcategory_names"))
+    return rn.subcategory_rename_history(tables["enriched_lines"], log, tables["subcategories"])
+
+
 def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return nm.product_name_variants(load_raw_tables(spark, root).products)
 

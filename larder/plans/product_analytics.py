@@ -227,6 +227,41 @@ def product_price_history(E: DataFrame, rules: StoreRules = RULES) -> DataFrame:
     return periods.select("product_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), "price", "line_count")
 
 
+def price_change_effect(lines: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """How often and how much of a product was bought before and after each change of its price.
+
+    ``history`` has the periods of ``product_price_history``. Orders with the product are
+    taken as a share of all orders on the same days, so the store's own growth cancels
+    out. Orders are counted per day first: an order has one date, so days add up.
+    """
+    dated = lines.join(orders.where("order_date is not null").select("order_id", "order_date"), "order_id")
+    per_order = dated.groupBy("product_id", "order_date", "order_id").agg(F.sum("quantity").alias("quantity"))
+    bought = per_order.groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"))
+    # One row a day.
+    trading = dated.groupBy("order_date").agg(F.countDistinct("order_id").alias("n"))
+    trading = trading.select("order_date", F.sum("n").over(Window.orderBy("order_date")).alias("so_far"), "n")
+    before = trading.select(F.col("order_date").alias("valid_from"), (F.col("so_far") - F.col("n")).alias("before"))
+
+    starts = history.select("product_id", F.col("valid_from").alias("order_date"), F.col("valid_from"))
+    so_far = Window.partitionBy("product_id").orderBy("order_date")
+    placed = bought.join(starts, ["product_id", "order_date"], "left").withColumn("valid_from", F.last("valid_from", ignorenulls=True).over(so_far))
+    sums = placed.groupBy("product_id", "valid_from").agg(F.sum("orders").alias("orders"), F.sum("quantity").alias("quantity"))
+
+    # A period starts on a trading day and ends where the next one starts, or with the last day.
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    periods = history.select("product_id", "valid_from", "price").join(sums, ["product_id", "valid_from"]).join(before, "valid_from")
+    all_orders = F.coalesce(F.lead("before").over(in_order), trading.agg(F.sum("n")).scalar()) - F.col("before")
+    periods = periods.select(
+        "product_id", "valid_from", "price", ratio("orders", all_orders).alias("share"), ratio("quantity", "orders").alias("quantity")
+    )
+    changes = periods.select(
+        "product_id",
+        F.col("valid_from").alias("changed_on"),
+        *(c for name in ("price", "share", "quantity") for c in (F.lag(name).over(in_order).alias(f"old_{name}"), F.col(name).alias(f"new_{name}"))),
+    )
+    return changes.where("old_price is not null")
+
+
 def pounds_at_day_price(lines: DataFrame, orders: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Pounds of each line, from the product's price on the day of the order.
 
