@@ -18,6 +18,7 @@ from larder.plans import catalog_edits as ce
 from larder.plans import channels as ch
 from larder.plans import customer_analytics as ca
 from larder.plans import customers as cust
+from larder.plans import disclosure as ds
 from larder.plans import forecast as fc
 from larder.plans import levels as lv
 from larder.plans import lines as ln
@@ -245,6 +246,14 @@ def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, rp.dashboard_extract(_e(spark, root)), root, "dashboard")
 
 
+def publishable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Write the figures that may be published, and return all with those withheld marked."""
+    figures = ds.publishable_sales(_e(spark, root), rules=RULES)
+    marked = publish(spark, figures, root, "internal", "publishable_sales")
+    publish(spark, marked.where("not withheld").drop("withheld"), root, "public", "monthly_product_sales")
+    return marked
+
+
 def annual_summary(spark: SparkSession, root: str) -> DataFrame:
     return rp.annual_summary(_e(spark, root))
 
