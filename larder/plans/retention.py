@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from larder.functions import SUM_MONEY
 from larder.operators.baskets import pair_counts
+from larder.operators.joins import broadcast_if, row_count_at_most
 from larder.operators.ranking import top_k_per_group
+from larder.operators.rows import parts_for
 from larder.plans.rules import StoreRules
 from larder.session import cut_lineage
 
@@ -46,7 +48,9 @@ def product_recommendations(
     """
     lines = E.where(F.col("order_date") <= _until(E, days, as_of))
     owned = cut_lineage(lines.where(F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct())
-    known = owned.where(F.col("customer_id") != rules.anonymous_customer)
+    # A member's products lead to several times as many others, which are added up where they are.
+    parts = parts_for(E.sparkSession, 4 * owned.count())
+    known = owned.where(F.col("customer_id") != rules.anonymous_customer).repartition(*parts, "customer_id")
     members = known.agg(F.count_distinct("customer_id")).scalar()
     offered = products.where(F.col("active") & (F.col("product_id") != rules.placeholder_product_id)).select("product_id", F.lit(True).alias("offered"))
     # One row per product sold.
@@ -55,14 +59,17 @@ def product_recommendations(
         .join(offered, "product_id", "left")
         .withColumn("reach", F.coalesce(F.try_divide(F.col("buyers"), members), F.lit(0.0)))
     )
+    small = row_count_at_most(items, rules.broadcast_row_limit)
 
-    pairs = pair_counts(known, items.where("buyers > 1"), order_col="customer_id")
+    pairs = pair_counts(known, broadcast_if(items.where("buyers > 1"), small), order_col="customer_id")
     side = lambda own, other: F.struct(F.col(own).alias("product_id"), F.col(other).alias("other"), "pair_orders")
     both = pairs.select(F.inline(F.array(side("product_a", "product_b"), side("product_b", "product_a"))))
     others = items.where("offered").select(F.col("product_id").alias("other"), F.col("reach").alias("other_reach"))
     gain = (F.col("pair_orders") - F.col("buyers") * F.col("other_reach")) / (F.col("buyers") + caution)
     links = both.join(items.select("product_id", "buyers"), "product_id").join(others, "other").select("product_id", "other", gain.alias("gain"))
     links = top_k_per_group(links.where("gain > 0"), similar, ["product_id"], [F.col("gain").desc(), F.col("other")]).drop("rank")
+    links = cut_lineage(links)
+    links = broadcast_if(links, row_count_at_most(links, rules.broadcast_row_limit))
     linked = known.join(links, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("gain").alias("gain"))
 
     by_reach = items.where("offered").agg(F.transform(F.array_sort(F.collect_list(F.struct(-F.col("reach"), "product_id"))), lambda p: p.product_id)).scalar()
@@ -71,8 +78,10 @@ def product_recommendations(
     first = F.slice(F.array_except(F.slice(by_reach, F.lit(1), (F.col("size") + n).cast("int")), "own"), 1, n)
     popular = baskets.select("customer_id", F.explode(first).alias("product_id"), F.lit(0.0).alias("gain"))
 
-    fresh = linked.unionByName(popular).groupBy("customer_id", "product_id").agg(F.sum("gain").alias("gain")).join(known, ["customer_id", "product_id"], "left_anti")
-    scored = fresh.join(items.select("product_id", "reach"), "product_id").join(baskets.select("customer_id", "size"), "customer_id")
+    candidates = linked.unionByName(popular).withColumn("owned", F.lit(False)).unionByName(known.select("*", F.lit(0.0).alias("gain"), F.lit(True).alias("owned")))
+    candidates = candidates.repartition(*parts, "customer_id").groupBy("customer_id", "product_id").agg(F.sum("gain").alias("gain"), F.bool_or("owned").alias("owned"))
+    fresh = candidates.where(~F.col("owned")).drop("owned")
+    scored = fresh.join(broadcast_if(items.select("product_id", "reach"), small), "product_id").join(baskets.select("customer_id", "size"), "customer_id")
     order = [(F.col("reach") + F.col("gain") / F.col("size")).desc(), F.col("product_id")]
     return top_k_per_group(scored, n, ["customer_id"], order).select("customer_id", F.col("rank").cast("int"), "product_id")
 

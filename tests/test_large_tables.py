@@ -1,9 +1,12 @@
 """Steps whose memory must not grow with the tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import rows
+from larder.plans import jobs, retention
 from larder.plans.warehouse import load_warehouse
 
 
@@ -19,3 +22,22 @@ def test_large_extracts_are_dealt_to_more_tasks(spark, sf001, monkeypatch, table
     assert most_in_a_task(dealt) <= 2 * 500
     digest = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
     assert digest(dealt) == digest(whole)
+
+
+REPORTS = {
+    "product_recommendations": lambda t: retention.product_recommendations(t["enriched_lines"], t["products"]),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_deal_large_tables_to_more_tasks(spark, sf001, monkeypatch, name, capsys):
+    tables = jobs.stored_tables(spark, sf001)
+    whole = REPORTS[name](tables)
+    monkeypatch.setattr(rows, "TASK_ROWS", 2000)
+    dealt = REPORTS[name](tables)
+    dealt.explain()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+    assert parts and min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Sums of floating-point numbers depend on their order in the last digits.
+    rounded = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in df.collect()), key=str)
+    assert rounded(dealt) == rounded(whole)
