@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import SUM_MONEY, month_end
+from larder.operators.cubes import cube_by_member
+from larder.operators.rows import parts_for
 from larder.plans.rules import StoreRules
 from larder.session import cut_lineage
 
@@ -87,10 +89,13 @@ def publishable_sales(E: DataFrame, least: int = 5, rules: StoreRules = StoreRul
     as many totals as that takes. Undated lines are left out.
     """
     named = F.when(F.col("customer_id") != rules.anonymous_customer, F.col("customer_id"))
-    bought = E.where("order_date is not null").groupBy(month_end("order_date").alias("month"), "product_id", named.alias("member"))
-    figures = bought.agg(F.sum("sale_amount").alias("sales")).cube("month", "product_id").agg(
-        F.sum("sales").cast(SUM_MONEY).alias("sales"), F.countDistinct("member").alias("members"), F.grouping_id().alias("level")
-    )
+    bought = E.where("order_date is not null").select(month_end("order_date").alias("month"), "product_id", named.alias("member"), "sale_amount")
+    keys = ["month", "product_id", "member"]
+    if parts := parts_for(E.sparkSession, E.count()):
+        bought = bought.repartition(*parts, *keys)
+    cells = cut_lineage(bought.groupBy(*keys).agg(F.sum("sale_amount").alias("sales")))
+    figures = cube_by_member(cells, ["month", "product_id"], {"sales": "sales"}, "member", cells.count())
+    figures = figures.withColumn("sales", F.col("sales").cast(SUM_MONEY)).withColumnRenamed("left_out", "level")
     # Months are counted, so that a figure is a pair of numbers.
     month = F.when(F.col("level") < 2, F.year("month") * 12 + F.month("month")).otherwise(ALL).cast("bigint")
     product = F.when(F.col("level") % 2 == 0, F.col("product_id")).otherwise(ALL).cast("bigint")

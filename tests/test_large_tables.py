@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import rows
+from larder.operators.cubes import cube_by_member
 from larder.plans import jobs, retention
 from larder.plans.warehouse import load_warehouse
 
@@ -24,6 +25,13 @@ def test_large_extracts_are_dealt_to_more_tasks(spark, sf001, monkeypatch, table
     assert digest(dealt) == digest(whole)
 
 
+def test_cube_counts_members_once_per_choice(spark):
+    cells = spark.createDataFrame([(1, "x", "ann", 2), (1, "y", "ann", 3), (None, "x", "bob", 5), (2, None, None, 7)], "a int, b string, member string, n long")
+    got = cube_by_member(cells, ["a", "b"], {"n": "n"}, "member").select("a", "b", "left_out", "n", "members")
+    expected = cells.cube("a", "b").agg(F.grouping_id().alias("left_out"), F.sum("n").alias("n"), F.countDistinct("member").alias("members"))
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 REPORTS = {
     "product_recommendations": lambda t: retention.product_recommendations(t["enriched_lines"], t["products"]),
 }
