@@ -26,9 +26,12 @@ from larder.functions import (
     weekday_name,
     weekday_number,
 )
+from larder.operators.cubes import cube_by_member
 from larder.operators.ranking import top_k, top_k_with_totals
+from larder.operators.rows import parts_for
 from larder.operators.windows import lag_by_rows, trailing_mean
 from larder.plans.rules import StoreRules
+from larder.session import cut_lineage
 
 RULES = StoreRules()
 
@@ -125,7 +128,7 @@ def dashboard_extract(E: DataFrame) -> DataFrame:
     lines, are multiplied by the sixteen choices.
     """
     dims = ["month", "location_id", "customer_type", "category"]
-    lines = E.withColumn("month", month_end("order_date")).repartition("order_id")
+    lines = E.withColumn("month", month_end("order_date")).repartition(*parts_for(E.sparkSession, E.count()), "order_id")
     parts = lines.groupBy("order_id", *dims, "customer_id").agg(_sales().alias("sales"), _pounds().alias("pounds"))
     first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     member = F.when(F.col("customer_id") != RULES.anonymous_customer, F.col("customer_id")).alias("member")
@@ -135,17 +138,14 @@ def dashboard_extract(E: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("parts"),
         F.count_if("first").alias("whole"),
     )
-    flags = {"month": "all_months", "location_id": "all_locations", "customer_type": "all_customer_types", "category": "all_categories"}
-    cube = cells.cube(*dims).agg(
-        *((F.grouping(dim) == 1).alias(flag) for dim, flag in flags.items()),
-        F.sum("sales").cast(SUM_MONEY).alias("sales"),
-        F.sum("pounds").cast("decimal(20,4)").alias("pounds"),
-        F.sum("parts").alias("parts"),
-        F.sum("whole").alias("whole"),
-        F.countDistinct("member").alias("members"),
-    )
+    cells = cut_lineage(cells)
+    cube = cube_by_member(cells, dims, {name: name for name in ("sales", "pounds", "parts", "whole")}, "member", cells.count())
+    flags = ("all_months", "all_locations", "all_customer_types", "all_categories")
+    cube = cube.withColumns({flag: F.col("left_out").bitwiseAND(F.lit(8 >> k)) > 0 for k, flag in enumerate(flags)})
     orders = F.when(F.col("all_categories"), F.col("whole")).otherwise(F.col("parts"))
-    return cube.select(*dims, *flags.values(), "sales", "pounds", orders.alias("orders"), "members")
+    return cube.select(
+        *dims, *flags, F.col("sales").cast(SUM_MONEY), F.col("pounds").cast("decimal(20,4)"), orders.alias("orders"), "members"
+    )
 
 
 # -------------------------------------------------------------- time series
