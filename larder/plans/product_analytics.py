@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import SUM_MONEY, month_end, ratio, weekday_name
 from larder.operators.ranking import running_total, top_k_per_group
+from larder.operators.rows import parts_for
 from larder.plans.rules import StoreRules
 
 RULES = StoreRules()
@@ -234,6 +235,8 @@ def price_change_effect(lines: DataFrame, orders: DataFrame, history: DataFrame)
     taken as a share of all orders on the same days, so the store's own growth cancels
     out. Orders are counted per day first: an order has one date, so days add up.
     """
+    if parts := parts_for(lines.sparkSession, lines.count()):
+        lines = lines.repartition(*parts, "order_id")
     dated = lines.join(orders.where("order_date is not null").select("order_id", "order_date"), "order_id")
     per_order = dated.groupBy("product_id", "order_date", "order_id").agg(F.sum("quantity").alias("quantity"))
     bought = per_order.groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import rows
 from larder.operators.cubes import cube_by_member
-from larder.plans import jobs, reports, retention
+from larder.plans import jobs, product_analytics, reports, retention
 from larder.plans.warehouse import load_warehouse
 
 
@@ -35,6 +35,7 @@ def test_cube_counts_members_once_per_choice(spark):
 REPORTS = {
     "product_recommendations": lambda t: retention.product_recommendations(t["enriched_lines"], t["products"]),
     "dashboard_extract": lambda t: reports.dashboard_extract(t["enriched_lines"]),
+    "price_change_effect": lambda t: product_analytics.price_change_effect(t["lines"], t["orders"], product_analytics.product_price_history(t["enriched_lines"])),
 }
 
 
