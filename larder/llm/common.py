@@ -18,19 +18,31 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+#: Rows that are turned into Python values at a time.
+PIECE = 500
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PIECE`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE):
+            yield batch.slice(start, PIECE)
+
+
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], Iterator[dict[str, list]] | dict[str, list]], schema: str) -> DataFrame:
     """Run ``rows`` on every Arrow batch of ``df``, as lists by column name.
 
-    ``rows`` returns the output columns of the batch. Nothing is kept between
-    batches, so memory is bounded by one batch.
+    Batches are passed on in pieces of at most ``PIECE`` rows, and ``rows`` returns
+    the output columns of its piece. Nothing is kept between them, so Python values
+    take the memory of one piece.
     """
     columns = [part.split()[0] for part in schema.split(",")]
     target = df.sparkSession.createDataFrame([], schema).schema
     arrow = arrow_schema(target)
 
     def run(batches):
-        for batch in batches:
-            out = rows(batch.to_pydict())
+        for piece in pieces(batches):
+            out = rows(piece.to_pydict())
             yield pa.RecordBatch.from_arrays([pa.array(out[c], arrow.field(c).type) for c in columns], schema=arrow)
 
     return df.mapInArrow(run, target)

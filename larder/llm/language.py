@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.common import map_rows, read_documents
+from larder.llm.common import map_rows, pieces, read_documents
 
 #: Trigrams are counted in so many buckets, which bounds the model's size.
 BUCKETS = 1 << 18
@@ -48,11 +48,14 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            grams: dict[str, list] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                grams.setdefault(lang, []).append(trigrams(text))
-            for lang, own in grams.items():
-                n = np.bincount(np.concatenate(own), minlength=BUCKETS)
+            counts: dict[str, np.ndarray] = {}
+            for piece in pieces([batch]):
+                grams: dict[str, list] = {}
+                for lang, text in zip(piece["lang"].to_pylist(), piece["text"].to_pylist()):
+                    grams.setdefault(lang, []).append(trigrams(text))
+                for lang, own in grams.items():
+                    counts[lang] = counts.get(lang, 0) + np.bincount(np.concatenate(own), minlength=BUCKETS)
+            for lang, n in counts.items():
                 used = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(n[used])], ["lang", "bucket", "n"])
 

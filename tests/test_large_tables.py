@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm.common import PIECE, map_rows
 from larder.operators import rows
 from larder.operators.cubes import cube_by_member
 from larder.plans import jobs, product_analytics, reports, retention
@@ -51,3 +52,10 @@ def test_reports_deal_large_tables_to_more_tasks(spark, sf001, monkeypatch, name
     # Sums of floating-point numbers depend on their order in the last digits.
     rounded = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in df.collect()), key=str)
     assert rounded(dealt) == rounded(whole)
+
+
+def test_python_values_are_made_piece_by_piece(spark):
+    size = lambda piece: {"id": piece["id"], "n": [len(piece["id"])] * len(piece["id"])}
+    got = map_rows(spark.range(5 * PIECE + 1).coalesce(1), size, "id long, n long").collect()
+    assert sorted(row.id for row in got) == list(range(5 * PIECE + 1))
+    assert max(row.n for row in got) == PIECE
