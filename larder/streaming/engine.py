@@ -5,16 +5,19 @@ State lives in tables under one folder on shared storage:
 * ``landed/order_headers``, ``landed/order_lines`` - raw rows as received,
   partitioned by the merge sequence number (``batch_seq``);
 * ``ledger`` - which batch ids are merged, with their sequence numbers;
-* ``orders_log``, ``customers_log``, ``enriched_log`` - change logs: each
-  merge appends the new state of every key it touched, or a tombstone.
+* ``orders``, ``lines`` - each merge appends the orders it touched, as they are
+  now, and their clean lines; ``replaced`` names those that earlier merges had
+  written too, whose earlier rows no longer count;
+* ``customers_log`` - the new state of every customer touched, or a tombstone.
 
-The current table of a log is its latest row set per key. A merge touches
-the orders named in the batch, every customer named on any version of
-those orders, and all orders naming those customers. It recomputes just
-those, with the same functions as the full build, so the merged state
-equals a full build over all rows landed so far, whatever the split into
-batches and their order. Lines whose header has not arrived stay in the
-landed table and enter with their header's batch.
+A merge touches the orders named in the batch and the customers whose orders
+changed. It recomputes just those, with the same functions as the full build,
+so the merged state equals a full build over all rows landed so far, whatever
+the split into batches and their order. Lines whose header has not arrived stay
+in the landed table and enter with their header's batch.
+
+A customer's type and cohort are kept once, not on every line, so a change does
+not rewrite the customer's history: ``current_enriched`` joins them when read.
 
 A merge is idempotent: a batch id already in the ledger is skipped, and a
 merge interrupted before its ledger entry is redone under the same sequence
@@ -31,13 +34,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions import trim_blank
 from larder.plans import catalog as cat
 from larder.plans import customers as cust
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans.rules import StoreRules
-from larder.plans.warehouse import ENRICHED_COLUMNS, ENRICHED_DDL, catalogue_is_small, enrich_sales_lines
+from larder.plans.warehouse import catalogue_is_small, enrich_sales_lines
 from larder.sources.extracts import RawTables, read_raw_table
 from larder.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from larder.sources.tables import literal_table
@@ -48,6 +50,10 @@ ORDER_DDL = (
     "order_id bigint, customer_id string, order_date date, order_time string, "
     "order_datetime timestamp_ntz, location_id smallint"
 )
+LINE_DDL = (
+    "line_id bigint, order_id bigint, product_id bigint, quantity double, "
+    "line_price_each decimal(8,2), sale_amount decimal(8,2), cost decimal(8,2)"
+)
 
 
 def latest(log: DataFrame, key: str) -> DataFrame:
@@ -107,8 +113,8 @@ class IncrementalWarehouse:
             .parquet(self.path(name))
         )
 
-    def _stage(self, df: DataFrame, name: str, seq: int) -> DataFrame:
-        """Keep an intermediate of merge ``seq`` for the merge's later steps.
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Keep an intermediate of a merge for the merge's later steps.
 
         The copy is persisted (memory, spilling to disk) rather than written:
         it lives only until the merge ends, and a lost block is recomputed
@@ -136,37 +142,57 @@ class IncrementalWarehouse:
 
     # ------------------------------------------------------------ current
 
-    def current_orders(self) -> DataFrame:
-        log = self.table("orders_log")
-        if log is None:
-            return literal_table(self.spark, [], ORDER_DDL)
-        return latest(log, "order_id").where(F.col("present")).drop("present", SEQ)
-
-    def current_customers(self, only: DataFrame | None = None) -> DataFrame:
-        """Current customer rows; with ``only`` (a ``customer_id`` column),
-        just those customers, so the latest-version aggregate stays small."""
-        log = self.table("customers_log")
-        if log is None:
-            return literal_table(self.spark, [], CUSTOMER_DDL)
-        if only is not None:
-            log = log.join(only.select("customer_id").distinct(), "customer_id", "left_semi")
-        return latest(log, "customer_id").where(F.col("present")).drop("present", SEQ)
+    def _log(self, name: str, ddl: str, last: int | None = None) -> DataFrame:
+        """Rows that merges up to ``last`` wrote to a state table; by default, every finished merge."""
+        if last is None:
+            ledger = self.table("ledger")
+            last = -1 if ledger is None else ledger.agg(F.max(SEQ)).first()[0]
+        ddl = f"{ddl}, {SEQ} int"
+        try:
+            return self.spark.read.schema(ddl).parquet(self.path(name)).where(F.col(SEQ) <= last)
+        except AnalysisException:
+            return literal_table(self.spark, [], ddl).where(F.col(SEQ) <= last)
+
+    def _current(self, name: str, ddl: str, last: int | None = None) -> DataFrame:
+        """Rows of ``orders`` or ``lines`` that no later merge has replaced."""
+        newer = self._log("replaced", "order_id bigint", last).withColumnRenamed(SEQ, "__newer")
+        rows = self._log(name, ddl, last)
+        replaced = (rows["order_id"] == newer["order_id"]) & (rows[SEQ] < newer["__newer"])
+        return rows.join(newer, replaced, "left_anti").drop(SEQ)
+
+    def current_orders(self, last: int | None = None) -> DataFrame:
+        return self._current("orders", ORDER_DDL, last)
+
+    def current_lines(self, last: int | None = None) -> DataFrame:
+        """Current clean lines, before the placeholder product."""
+        return self._current("lines", LINE_DDL, last)
+
+    def current_customers(self) -> DataFrame:
+        return latest(self._log("customers_log", f"{CUSTOMER_DDL}, present boolean"), "customer_id").where("present").drop("present", SEQ)
 
     def current_enriched(self, on_days: DataFrame | None = None) -> DataFrame:
         """Current enriched lines; with ``on_days`` (an ``order_date``
-        column), just the lines dated on those days. The latest version is
-        then taken only over orders that ever had a version on those days."""
-        log = self.table("enriched_log")
-        if log is None:
-            return literal_table(self.spark, [], ENRICHED_DDL)
-        if on_days is not None:
-            days = on_days.select("order_date").distinct()
-            orders = log.join(days, "order_date", "left_semi").select("order_id").distinct()
-            log = log.join(orders, "order_id", "left_semi")
-        current = latest(log, "order_id").where(F.col("line_id").isNotNull())
+        column), just the lines dated on those days."""
+        orders = self.current_orders()
         if on_days is not None:
-            current = current.join(on_days.select("order_date").distinct(), "order_date", "left_semi")
-        return current.select(*ENRICHED_COLUMNS)
+            orders = orders.join(on_days, "order_date", "left_semi")
+        return enrich_sales_lines(
+            ln.assign_placeholder(self.current_lines(), self.rules),
+            orders,
+            self.current_customers(),
+            self.attrs,
+            self.small,
+            self.rules,
+            self._log("lines", LINE_DDL).count(),
+            self._log("orders", ORDER_DDL).count(),
+        )
+
+    def touched_days(self, seq: int) -> DataFrame:
+        """Days that the orders of merge ``seq`` are dated on, or were before it."""
+        orders, replaced = self._log("orders", ORDER_DDL, seq), self._log("replaced", "order_id bigint", seq)
+        before = orders.join(replaced.where(F.col(SEQ) == seq), "order_id", "left_semi")
+        days = orders.where(F.col(SEQ) == seq).unionByName(before).select("order_date")
+        return days.where(F.col("order_date").isNotNull()).distinct()
 
     # -------------------------------------------------------------- merge
 
@@ -184,38 +210,44 @@ class IncrementalWarehouse:
         all_headers = self._read_landed("order_headers", ORDER_HEADERS)
         all_lines = self._read_landed("order_lines", ORDER_LINES)
 
-        # Keys this batch touches: its orders, the customers named on any
-        # version of them, and every order naming one of those customers.
-        batch_orders = (
+        batch_orders = self._stage(
             all_headers.where(F.col(SEQ) == seq)
             .select("order_id")
             .unionByName(all_lines.where(F.col(SEQ) == seq).select("order_id"))
             .where(F.col("order_id").isNotNull())
             .distinct()
         )
-        named = all_headers.select("order_id", trim_blank("customer_id").alias("customer_id")).where(
-            F.col("customer_id").isNotNull()
+
+        def named_before(rows: DataFrame) -> DataFrame:
+            """Orders of this batch that earlier merges hold rows of: few, unless lines and headers come apart."""
+            earlier = rows.where(F.col(SEQ) < seq).select("order_id").distinct()
+            return self._stage(earlier.join(batch_orders, "order_id", "left_semi"))
+
+        def received(rows: DataFrame) -> DataFrame:
+            """All rows received so far for the orders of this batch."""
+            earlier = rows.where(F.col(SEQ) < seq).join(named_before(rows), "order_id", "left_semi")
+            return rows.where(F.col(SEQ) == seq).unionByName(earlier.select(*rows.columns)).drop(SEQ)
+
+        std = od.standardize_orders(received(all_headers), all_headers.count())
+        self._append(od.ingest_orders(std, rules), "orders", seq)
+        written = self._log("orders", ORDER_DDL, seq)
+        kept, _ = ln.remove_orphan_lines(
+            ln.standardize_lines(received(all_lines), all_lines.count()), written.where(F.col(SEQ) == seq)
         )
-        touched_customers = self._stage(
-            named.join(batch_orders, "order_id", "left_semi").select("customer_id").distinct(), "customers_in", seq
+        self._append(ln.drop_null_amounts(kept), "lines", seq)
+        replaced = named_before(written)
+        self._append(replaced, "replaced", seq)
+
+        # Customers who gained, changed or lost an order: type and cohort from all their orders.
+        changed = written.where(F.col(SEQ) == seq).unionByName(
+            written.where(F.col(SEQ) < seq).join(replaced, "order_id", "left_semi").select(*written.columns)
         )
-        touched_orders = self._stage(
-            batch_orders.unionByName(named.join(touched_customers, "customer_id", "left_semi").select("order_id"))
-            .distinct(),
-            "orders_in",
-            seq,
+        touched = self._stage(
+            changed.where(F.col("customer_id") != rules.anonymous_customer).select("customer_id").distinct()
         )
-        headers_now = all_headers.drop(SEQ).join(touched_orders, "order_id", "left_semi")
-        lines_now = all_lines.drop(SEQ).join(touched_orders, "order_id", "left_semi")
-
-        std = self._stage(od.standardize_orders(headers_now), "std_orders", seq)
-        kept, _ = ln.remove_orphan_lines(ln.standardize_lines(lines_now), std)
-        clean = self._stage(ln.drop_null_amounts(kept), "clean_lines", seq)
-
-        # Customers named on touched orders: type and cohort from all their orders.
-        their_orders = std.join(touched_customers, "customer_id", "left_semi")
+        their_orders = self.current_orders(seq).join(touched, "customer_id", "left_semi")
         wholesale = cust.wholesale_customers(
-            clean,
+            self.current_lines(seq),
             their_orders,
             self.catalog.products_revised,
             self.catalog.subcategories_revised,
@@ -223,55 +255,9 @@ class IncrementalWarehouse:
             rules,
             self.small,
         )
-        fresh = self._stage(
-            cust.build_customer_dimension(their_orders, wholesale, rules).where(
-                F.col("customer_id") != rules.anonymous_customer
-            ),
-            "customers",
-            seq,
-        )
-        gone = touched_customers.join(fresh, "customer_id", "left_anti").select(
-            "customer_id",
-            F.lit(None).cast("string").alias("customer_type"),
-            F.lit(None).cast("date").alias("cohort_month"),
-            F.lit(None).cast("string").alias("cohort_quarter"),
-        )
-        self._append(
-            fresh.withColumn("present", F.lit(True)).unionByName(gone.withColumn("present", F.lit(False))),
-            "customers_log",
-            seq,
-        )
-
-        orders = od.ingest_orders(std, rules)
-        lost = touched_orders.join(std, "order_id", "left_anti").select(
-            "order_id",
-            *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in orders.columns if c != "order_id"],
-        )
-        self._append(
-            orders.withColumn("present", F.lit(True)).unionByName(lost.withColumn("present", F.lit(False))),
-            "orders_log",
-            seq,
-        )
-
-        enriched = self._stage(
-            enrich_sales_lines(
-                ln.assign_placeholder(clean, rules),
-                orders,
-                self.current_customers(only=orders),
-                self.attrs,
-                self.small,
-                rules,
-            ),
-            "enriched",
-            seq,
-        )
-        empty = touched_orders.join(enriched.select("order_id"), "order_id", "left_anti").select(
-            *[
-                F.col("order_id") if c == "order_id" else F.lit(None).cast(enriched.schema[c].dataType).alias(c)
-                for c in ENRICHED_COLUMNS
-            ]
-        )
-        self._append(enriched.unionByName(empty), "enriched_log", seq)
+        fresh = cust.build_customer_dimension(their_orders, wholesale, rules).withColumn("present", F.lit(True))
+        states = touched.join(fresh, "customer_id", "left").withColumn("present", F.coalesce("present", F.lit(False)))
+        self._append(states, "customers_log", seq)
         self._append(literal_table(spark, [(batch_id,)], "batch_id string"), "ledger", seq)
         for kept in self._staged:
             kept.unpersist()

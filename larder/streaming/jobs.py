@@ -147,15 +147,7 @@ def streaming_daily_sales(
     updates = os.path.join(state_dir, "daily_updates")
 
     def refresh(w: IncrementalWarehouse, seq: int) -> None:
-        orders_log = w.table("orders_log")
-        touched = orders_log.where(F.col("batch_seq") == seq).select("order_id")
-        # Days the touched orders are on now or were on before this merge.
-        days = (
-            orders_log.join(touched, "order_id", "left_semi")
-            .where(F.col("order_date").isNotNull())
-            .select("order_date")
-            .distinct()
-        )
+        days = w.touched_days(seq).persist()  # read for the lines and for emptied days
         current = w.current_enriched(on_days=days)
         totals = current.groupBy("order_date").agg(
             F.countDistinct("order_id").alias("orders"), F.sum("sale_amount").cast("decimal(18,2)").alias("sales")
@@ -171,6 +163,7 @@ def streaming_daily_sales(
             .partitionBy("batch_seq")
             .parquet(updates)
         )
+        days.unpersist()
 
     def catch_up(w: IncrementalWarehouse, _seq: int | None = None) -> None:
         """Refresh every merged batch without an update, such as one merged just before a stop."""
