@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.rows import parts_for
 from larder.plans import lines as ln
 from larder.plans import orders as od
 from larder.plans.rules import StoreRules
@@ -83,10 +84,13 @@ class LineStore:
             ranges |= {row.orders for row in landed.select("orders").distinct().collect()}
         touched = sorted(ranges)
 
-        orders = od.standardize_orders(self.raw_rows("order_headers", ORDER_HEADERS, touched))
-        kept, _ = ln.remove_orphan_lines(ln.standardize_lines(self.raw_rows("order_lines", ORDER_LINES, touched)), orders)
+        headers, lines = self.raw_rows("order_headers", ORDER_HEADERS, touched), self.raw_rows("order_lines", ORDER_LINES, touched)
+        orders, rows = od.standardize_orders(headers, headers.count()), lines.count()
+        kept, _ = ln.remove_orphan_lines(ln.standardize_lines(lines, rows), orders)
         clean = ln.assign_placeholder(ln.drop_null_amounts(kept), self.rules)
         placed = clean.withColumn("orders", F.floor(F.col("order_id") / self.width))
+        if parts := parts_for(self.spark, rows):  # few files to a range, whatever the number of tasks
+            placed = placed.repartition(*parts, "orders", F.pmod(F.xxhash64("order_id"), F.lit(8)))
         self._write(placed, "lines", merge, "orders")
         written = self.spark.read.schema(placed.schema).parquet(self._path("lines", f"merge={merge}"))
         filled = {row.orders for row in written.select("orders").distinct().collect()}

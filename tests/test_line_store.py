@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import rows
 from larder.plans import jobs
 from larder.sources.extracts import read_raw_table
 from larder.streaming.line_store import LineStore
@@ -60,3 +61,13 @@ def test_a_later_header_takes_lines_out_and_brings_them_back(spark, extracts, tm
     assert {tuple(r) for r in store.lines().collect()} == {r for r in expected if r[1] != order_id}
     store.merge("correction", later(2, "11111111"), None)
     assert {tuple(r) for r in store.lines().collect()} == expected
+
+
+def test_large_ranges_are_written_by_several_tasks(spark, extracts, tmp_path, monkeypatch):
+    headers, lines, expected = extracts
+    monkeypatch.setattr(rows, "TASK_ROWS", 200)
+    store = LineStore(spark, str(tmp_path / "store"))
+    store.merge("all", headers, lines)
+    written = store.lines()
+    assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < len(expected) / 2
+    assert {tuple(r) for r in written.collect()} == expected
