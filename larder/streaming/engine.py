@@ -1,20 +1,20 @@
 """Incremental warehouse: merge new batches of raw rows without a rebuild.
 
-State lives in tables under one folder on shared storage:
+State lives in tables under one folder on shared storage, each partitioned by the
+merge that wrote its rows (``batch_seq``):
 
-* ``landed/order_headers``, ``landed/order_lines`` - raw rows as received,
-  partitioned by the merge sequence number (``batch_seq``);
+* ``landed/order_headers``, ``landed/order_lines`` - raw rows as received;
 * ``ledger`` - which batch ids are merged, with their sequence numbers;
-* ``orders``, ``lines`` - each merge appends the orders it touched, as they are
-  now, and their clean lines; ``replaced`` names those that earlier merges had
-  written too, whose earlier rows no longer count;
+* ``orders`` - the orders whose headers came with a merge, as they are after it;
+  ``replaced`` names those with earlier headers, whose earlier rows no longer count;
 * ``customers_log`` - the new state of every customer touched, or a tombstone.
 
-A merge touches the orders named in the batch and the customers whose orders
-changed. It recomputes just those, with the same functions as the full build,
-so the merged state equals a full build over all rows landed so far, whatever
-the split into batches and their order. Lines whose header has not arrived stay
-in the landed table and enter with their header's batch.
+A merge computes the orders named by its headers, and the customers whose orders or
+wholesale purchases changed, with the same functions as the full build. Lines are
+cleaned when read: a reader brings each order's lines together anyway, to join them
+with their order, and there copies meet and lines without a header fall out. So a
+merge only stores its lines, and the merged state equals a full build over all rows
+landed so far, whatever the split into batches and their order.
 
 A customer's type and cohort are kept once, not on every line, so a change does
 not rewrite the customer's history: ``current_enriched`` joins them when read.
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.joins import broadcast_if
 from larder.plans import catalog as cat
 from larder.plans import customers as cust
 from larder.plans import lines as ln
@@ -50,10 +51,6 @@ ORDER_DDL = (
     "order_id bigint, customer_id string, order_date date, order_time string, "
     "order_datetime timestamp_ntz, location_id smallint"
 )
-LINE_DDL = (
-    "line_id bigint, order_id bigint, product_id bigint, quantity double, "
-    "line_price_each decimal(8,2), sale_amount decimal(8,2), cost decimal(8,2)"
-)
 
 
 def latest(log: DataFrame, key: str) -> DataFrame:
@@ -98,20 +95,18 @@ class IncrementalWarehouse:
         except AnalysisException:
             return None
 
-    def _read_landed(self, name: str, schema: T.StructType) -> DataFrame:
+    def _landed(self, name: str, schema: T.StructType, last: int) -> DataFrame:
+        """Raw rows received up to merge ``last``."""
         with_seq = T.StructType([*schema.fields, T.StructField(SEQ, T.IntegerType())])
-        return self.spark.read.schema(with_seq).parquet(self.path(f"landed/{name}"))
+        try:
+            return self.spark.read.schema(with_seq).parquet(self.path(f"landed/{name}")).where(F.col(SEQ) <= last)
+        except AnalysisException:
+            return literal_table(self.spark, [], with_seq)
 
     def _append(self, df: DataFrame, name: str, seq: int) -> None:
         """Write ``df`` as partition ``seq`` of table ``name``, replacing
         only that partition (a redone merge overwrites its own output)."""
-        (
-            df.withColumn(SEQ, F.lit(seq))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SEQ)
-            .parquet(self.path(name))
-        )
+        df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"{SEQ}={seq}"))
 
     def _stage(self, df: DataFrame) -> DataFrame:
         """Keep an intermediate of a merge for the merge's later steps.
@@ -142,57 +137,73 @@ class IncrementalWarehouse:
 
     # ------------------------------------------------------------ current
 
+    def _last(self) -> int:
+        """The last finished merge; -1 before the first."""
+        ledger = self.table("ledger")
+        return -1 if ledger is None else ledger.agg(F.max(SEQ)).first()[0]
+
     def _log(self, name: str, ddl: str, last: int | None = None) -> DataFrame:
         """Rows that merges up to ``last`` wrote to a state table; by default, every finished merge."""
-        if last is None:
-            ledger = self.table("ledger")
-            last = -1 if ledger is None else ledger.agg(F.max(SEQ)).first()[0]
+        last = self._last() if last is None else last
         ddl = f"{ddl}, {SEQ} int"
         try:
             return self.spark.read.schema(ddl).parquet(self.path(name)).where(F.col(SEQ) <= last)
         except AnalysisException:
             return literal_table(self.spark, [], ddl).where(F.col(SEQ) <= last)
 
-    def _current(self, name: str, ddl: str, last: int | None = None) -> DataFrame:
-        """Rows of ``orders`` or ``lines`` that no later merge has replaced."""
+    def current_orders(self, last: int | None = None) -> DataFrame:
+        """Orders that no later merge has replaced."""
         newer = self._log("replaced", "order_id bigint", last).withColumnRenamed(SEQ, "__newer")
-        rows = self._log(name, ddl, last)
+        rows = self._log("orders", ORDER_DDL, last)
         replaced = (rows["order_id"] == newer["order_id"]) & (rows[SEQ] < newer["__newer"])
         return rows.join(newer, replaced, "left_anti").drop(SEQ)
 
-    def current_orders(self, last: int | None = None) -> DataFrame:
-        return self._current("orders", ORDER_DDL, last)
+    def _received_lines(self, last: int | None = None) -> DataFrame:
+        """Each priced line received so far once, also those that wait for their header."""
+        landed = self._landed("order_lines", ORDER_LINES, self._last() if last is None else last)
+        return ln.drop_null_amounts(ln.standardize_lines(landed, landed.count()))
 
     def current_lines(self, last: int | None = None) -> DataFrame:
         """Current clean lines, before the placeholder product."""
-        return self._current("lines", LINE_DDL, last)
+        return ln.remove_orphan_lines(self._received_lines(last), self.current_orders(last))[0]
 
     def current_customers(self) -> DataFrame:
-        return latest(self._log("customers_log", f"{CUSTOMER_DDL}, present boolean"), "customer_id").where("present").drop("present", SEQ)
+        log = self._log("customers_log", f"{CUSTOMER_DDL}, present boolean")
+        state = F.struct("customer_type", "cohort_month", "cohort_quarter", "present")
+        return log.groupBy("customer_id").agg(F.max_by(state, SEQ).alias("now")).where("now.present").select(
+            "customer_id", "now.customer_type", "now.cohort_month", "now.cohort_quarter"
+        )
 
-    def current_enriched(self, on_days: DataFrame | None = None) -> DataFrame:
-        """Current enriched lines; with ``on_days`` (an ``order_date``
-        column), just the lines dated on those days."""
+    def current_enriched(self, on_days: DataFrame | None = None, with_customers: bool = True) -> DataFrame:
+        """Current enriched lines; with ``on_days`` (an ``order_date`` column), just
+        the lines dated on those days. Readers that need no customer type and cohort
+        save a join by leaving them NULL (``with_customers``)."""
         orders = self.current_orders()
         if on_days is not None:
             orders = orders.join(on_days, "order_date", "left_semi")
         return enrich_sales_lines(
-            ln.assign_placeholder(self.current_lines(), self.rules),
+            ln.assign_placeholder(self._received_lines(), self.rules),
             orders,
-            self.current_customers(),
+            self.current_customers() if with_customers else literal_table(self.spark, [], CUSTOMER_DDL),
             self.attrs,
             self.small,
             self.rules,
-            self._log("lines", LINE_DDL).count(),
-            self._log("orders", ORDER_DDL).count(),
+            order_rows=self._log("orders", ORDER_DDL).count() if with_customers else None,
         )
 
     def touched_days(self, seq: int) -> DataFrame:
-        """Days that the orders of merge ``seq`` are dated on, or were before it."""
+        """Days of the orders that merge ``seq`` brought, changed or added lines to,
+        with the days that changed orders were dated on before."""
         orders, replaced = self._log("orders", ORDER_DDL, seq), self._log("replaced", "order_id bigint", seq)
-        before = orders.join(replaced.where(F.col(SEQ) == seq), "order_id", "left_semi")
-        days = orders.where(F.col(SEQ) == seq).unionByName(before).select("order_date")
-        return days.where(F.col("order_date").isNotNull()).distinct()
+        new, earlier = orders.where(F.col(SEQ) == seq), orders.where(F.col(SEQ) < seq)
+        before = earlier.join(replaced.where(F.col(SEQ) == seq), "order_id", "left_semi")
+        days = self._stage(new.unionByName(before).where("order_date is not null").select("order_date").distinct())
+        # Late lines matter only to orders of other days, which are few or none when a batch is large.
+        others = earlier.where("order_date is not null").join(days, "order_date", "left_anti").select("order_id", "order_date")
+        if others.isEmpty():
+            return days
+        lines = self._landed("order_lines", ORDER_LINES, seq).where(F.col(SEQ) == seq).select("order_id")
+        return days.unionByName(lines.join(others, "order_id").select("order_date").distinct())
 
     # -------------------------------------------------------------- merge
 
@@ -207,54 +218,34 @@ class IncrementalWarehouse:
         lines = lines if lines is not None else literal_table(spark, [], ORDER_LINES)
         self._append(headers.select(*ORDER_HEADERS.fieldNames()), "landed/order_headers", seq)
         self._append(lines.select(*ORDER_LINES.fieldNames()), "landed/order_lines", seq)
-        all_headers = self._read_landed("order_headers", ORDER_HEADERS)
-        all_lines = self._read_landed("order_lines", ORDER_LINES)
-
-        batch_orders = self._stage(
-            all_headers.where(F.col(SEQ) == seq)
-            .select("order_id")
-            .unionByName(all_lines.where(F.col(SEQ) == seq).select("order_id"))
-            .where(F.col("order_id").isNotNull())
-            .distinct()
+        this, before = F.col(SEQ) == seq, F.col(SEQ) < seq
+
+        # Orders: the headers of this batch, with earlier ones of the same orders.
+        received = self._landed("order_headers", ORDER_HEADERS, seq)
+        named = received.where(this).select("order_id")
+        self._append(received.where(before).select("order_id").join(named, "order_id", "left_semi").distinct(), "replaced", seq)
+        replaced = self._log("replaced", "order_id bigint", seq).where(this).select("order_id")
+        versions = received.where(this).unionByName(
+            received.where(before).join(replaced, "order_id", "left_semi").select(*received.columns)
         )
+        self._append(od.ingest_orders(od.standardize_orders(versions, named.count()), rules), "orders", seq)
 
-        def named_before(rows: DataFrame) -> DataFrame:
-            """Orders of this batch that earlier merges hold rows of: few, unless lines and headers come apart."""
-            earlier = rows.where(F.col(SEQ) < seq).select("order_id").distinct()
-            return self._stage(earlier.join(batch_orders, "order_id", "left_semi"))
-
-        def received(rows: DataFrame) -> DataFrame:
-            """All rows received so far for the orders of this batch."""
-            earlier = rows.where(F.col(SEQ) < seq).join(named_before(rows), "order_id", "left_semi")
-            return rows.where(F.col(SEQ) == seq).unionByName(earlier.select(*rows.columns)).drop(SEQ)
-
-        std = od.standardize_orders(received(all_headers), all_headers.count())
-        self._append(od.ingest_orders(std, rules), "orders", seq)
-        written = self._log("orders", ORDER_DDL, seq)
-        kept, _ = ln.remove_orphan_lines(
-            ln.standardize_lines(received(all_lines), all_lines.count()), written.where(F.col(SEQ) == seq)
+        # Customers who gained, changed or lost an order or a wholesale purchase: type and cohort from all their orders.
+        catalog = (self.catalog.products_revised, self.catalog.subcategories_revised, self.catalog.categories_raw)
+        purchases = self._landed("order_lines", ORDER_LINES, seq).join(
+            broadcast_if(cust.wholesale_products(*catalog, rules), self.small), "product_id", "left_semi"
         )
-        self._append(ln.drop_null_amounts(kept), "lines", seq)
-        replaced = named_before(written)
-        self._append(replaced, "replaced", seq)
-
-        # Customers who gained, changed or lost an order: type and cohort from all their orders.
-        changed = written.where(F.col(SEQ) == seq).unionByName(
-            written.where(F.col(SEQ) < seq).join(replaced, "order_id", "left_semi").select(*written.columns)
+        written = self._log("orders", ORDER_DDL, seq)
+        extended = replaced.unionByName(purchases.where(this).select("order_id"))
+        changed = written.where(this).unionByName(
+            written.where(before).join(extended, "order_id", "left_semi").select(*written.columns)
         )
         touched = self._stage(
             changed.where(F.col("customer_id") != rules.anonymous_customer).select("customer_id").distinct()
         )
         their_orders = self.current_orders(seq).join(touched, "customer_id", "left_semi")
-        wholesale = cust.wholesale_customers(
-            self.current_lines(seq),
-            their_orders,
-            self.catalog.products_revised,
-            self.catalog.subcategories_revised,
-            self.catalog.categories_raw,
-            rules,
-            self.small,
-        )
+        clean = ln.drop_null_amounts(ln.standardize_lines(purchases))
+        wholesale = cust.wholesale_customers(clean, their_orders, *catalog, rules, self.small)
         fresh = cust.build_customer_dimension(their_orders, wholesale, rules).withColumn("present", F.lit(True))
         states = touched.join(fresh, "customer_id", "left").withColumn("present", F.coalesce("present", F.lit(False)))
         self._append(states, "customers_log", seq)

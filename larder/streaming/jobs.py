@@ -27,8 +27,8 @@ from larder.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from larder.streaming.engine import IncrementalWarehouse, latest
 from larder.streaming.line_store import WIDTH, LineStore
 
-HEADER_COLUMNS = ORDER_HEADERS.fieldNames()
-LINE_COLUMNS = ORDER_LINES.fieldNames()
+#: The file that a row was read from.
+FILE = "_metadata.file_path"
 
 
 def _file_stream(spark: SparkSession, schema, folder: str, files_per_trigger: int | None) -> DataFrame:
@@ -41,35 +41,35 @@ def _file_stream(spark: SparkSession, schema, folder: str, files_per_trigger: in
 def extract_stream(
     spark: SparkSession, headers_dir: str | None, lines_dir: str | None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One stream of both extracts: a ``kind`` column ('h' or 'l') and the
-    columns of both schemas (those of the other kind are NULL).
+    """One stream of both extracts: for every arriving row, its ``kind`` ('h' or 'l')
+    and its ``file``. ``split_batch`` reads the rows themselves.
 
     ``files_per_trigger`` caps the files a micro-batch takes from each
     folder; by default a micro-batch takes every file that has arrived, so
     the fixed cost of a merge is paid once per arrival wave.
     """
-    parts = []
-    if headers_dir is not None:
-        h = _file_stream(spark, ORDER_HEADERS, headers_dir, files_per_trigger)
-        parts.append(h.select(F.lit("h").alias("kind"), *[F.col(c).alias(f"h_{c}") for c in HEADER_COLUMNS]))
-    if lines_dir is not None:
-        ln_ = _file_stream(spark, ORDER_LINES, lines_dir, files_per_trigger)
-        parts.append(ln_.select(F.lit("l").alias("kind"), *[F.col(c).alias(f"l_{c}") for c in LINE_COLUMNS]))
-    stream = parts[0]
-    for p in parts[1:]:
-        stream = stream.unionByName(p, allowMissingColumns=True)
-    return stream
-
-
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The headers and lines of one micro-batch of ``extract_stream``."""
-    cols = set(batch.columns)
-    headers = lines = None
-    if "h_order_id" in cols:
-        headers = batch.where(F.col("kind") == "h").select(*[F.col(f"h_{c}").alias(c) for c in HEADER_COLUMNS])
-    if "l_order_id" in cols:
-        lines = batch.where(F.col("kind") == "l").select(*[F.col(f"l_{c}").alias(c) for c in LINE_COLUMNS])
-    return headers, lines
+    sources = [("h", ORDER_HEADERS, headers_dir), ("l", ORDER_LINES, lines_dir)]
+    parts = [
+        _file_stream(spark, schema, folder, files_per_trigger).select(F.lit(kind).alias("kind"), F.col(FILE).alias("file"))
+        for kind, schema, folder in sources
+        if folder is not None
+    ]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def split_batch(batch: DataFrame, headers_dir: str | None, lines_dir: str | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The headers and lines of one micro-batch of ``extract_stream``.
+
+    They are read from the batch's files as ordinary tables, so each reader scans
+    one extract and only the columns it needs.
+    """
+    files = batch.distinct().collect()
+
+    def rows(kind: str, schema, folder: str | None) -> DataFrame | None:
+        names = [row.file for row in files if row.kind == kind]
+        return batch.sparkSession.read.schema(schema).parquet(folder).where(F.col(FILE).isin(names)) if names else None
+
+    return rows("h", ORDER_HEADERS, headers_dir), rows("l", ORDER_LINES, lines_dir)
 
 
 def drain(stream: DataFrame, merge: Callable[[DataFrame, int], None], state_dir: str, name: str) -> None:
@@ -103,8 +103,7 @@ def run(
     warehouse = IncrementalWarehouse(spark, os.path.join(state_dir, "warehouse"), catalog_root, rules)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        headers, lines = split_batch(batch)
-        seq = warehouse.merge(f"{name}-{epoch}", headers, lines)
+        seq = warehouse.merge(f"{name}-{epoch}", *split_batch(batch, headers_dir, lines_dir))
         if seq is not None and on_merge is not None:
             on_merge(warehouse, seq)
 
@@ -125,9 +124,7 @@ def resume_line_stream(spark: SparkSession, headers_dir: str, lines_dir: str, st
     store = LineStore(spark, os.path.join(state_dir, "lines"), width)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch.persist()  # read for its headers and for its lines
-        store.merge(f"line_stream-{epoch}", *split_batch(batch))
-        batch.unpersist()
+        store.merge(f"line_stream-{epoch}", *split_batch(batch, headers_dir, lines_dir))
 
     drain(extract_stream(spark, headers_dir, lines_dir), merge, state_dir, "line_stream")
     return store.lines()
@@ -148,7 +145,7 @@ def streaming_daily_sales(
 
     def refresh(w: IncrementalWarehouse, seq: int) -> None:
         days = w.touched_days(seq).persist()  # read for the lines and for emptied days
-        current = w.current_enriched(on_days=days)
+        current = w.current_enriched(on_days=days, with_customers=False)
         totals = current.groupBy("order_date").agg(
             F.countDistinct("order_id").alias("orders"), F.sum("sale_amount").cast("decimal(18,2)").alias("sales")
         )

@@ -21,3 +21,18 @@ def test_a_merge_writes_only_the_orders_of_its_batch(spark, tmp_path):
     written = [spark.read.parquet(part) for part in glob(f"{state}/**/batch_seq={seq}", recursive=True)]
     orders = [{row.order_id for row in part.select("order_id").collect()} for part in written if "order_id" in part.columns]
     assert len(orders) > 2 and set.union(*orders) == {last}
+
+
+def test_late_lines_are_stored_once_and_rewrite_no_order(spark, tmp_path):
+    root, state = data_dir("sf0.001"), str(tmp_path / "state")
+    headers, lines = (read_raw_table(spark, root, name) for name in ("order_headers", "order_lines"))
+    order = lines.where("total_price is not null").join(headers.where("order_date is not null"), "order_id", "left_semi").agg(F.max("order_id")).first()[0]
+    warehouse = IncrementalWarehouse(spark, state, root)
+    warehouse.merge("history", headers, lines.where(F.col("order_id") != order))
+    seq = warehouse.merge("late lines", None, lines.where(F.col("order_id") == order))
+    parts = {part.split("/")[-2]: spark.read.parquet(part) for part in glob(f"{state}/**/batch_seq={seq}", recursive=True)}
+    assert [name for name, part in parts.items() if "order_id" in part.columns and part.count()] == ["order_lines"]
+    day = headers.where(F.col("order_id") == order).first().order_date
+    assert [row.order_date for row in warehouse.touched_days(seq).collect()] == [day]
+    added = warehouse.current_lines().where(F.col("order_id") == order)
+    assert added.count() == lines.where((F.col("order_id") == order) & F.col("total_price").isNotNull()).select("line_id").distinct().count()
