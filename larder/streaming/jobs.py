@@ -144,16 +144,15 @@ def streaming_daily_sales(
     updates = os.path.join(state_dir, "daily_updates")
 
     def refresh(w: IncrementalWarehouse, seq: int) -> None:
-        days = w.touched_days(seq).persist()  # read for the lines and for emptied days
+        days = w.touched_days(seq).persist()  # read for the lines and for their totals
         current = w.current_enriched(on_days=days, with_customers=False)
         totals = current.groupBy("order_date").agg(
             F.countDistinct("order_id").alias("orders"), F.sum("sale_amount").cast("decimal(18,2)").alias("sales")
         )
-        emptied = days.join(totals, "order_date", "left_anti").select(
-            "order_date", F.lit(0).cast("bigint").alias("orders"), F.lit(None).cast("decimal(18,2)").alias("sales")
-        )
+        # A day whose lines all left has no total. One join finds it, so that the lines are read once.
+        updated = days.join(totals, "order_date", "left").withColumn("orders", F.coalesce("orders", F.lit(0).cast("bigint")))
         (
-            totals.unionByName(emptied)
+            updated.select("order_date", "orders", "sales")
             .withColumn("batch_seq", F.lit(seq))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -5,6 +5,7 @@ from glob import glob
 from pyspark.sql import functions as F
 
 from larder.sources.extracts import read_raw_table
+from larder.streaming import jobs
 from larder.streaming.engine import IncrementalWarehouse
 from tests.conftest import data_dir
 
@@ -36,3 +37,21 @@ def test_late_lines_are_stored_once_and_rewrite_no_order(spark, tmp_path):
     assert [row.order_date for row in warehouse.touched_days(seq).collect()] == [day]
     added = warehouse.current_lines().where(F.col("order_id") == order)
     assert added.count() == lines.where((F.col("order_id") == order) & F.col("total_price").isNotNull()).select("line_id").distinct().count()
+
+
+def test_daily_sales_read_the_lines_once_for_an_update(spark, tmp_path, monkeypatch):
+    root, landing = data_dir("sf0.001"), {name: str(tmp_path / name) for name in ("order_headers", "order_lines")}
+    for name, folder in landing.items():
+        read_raw_table(spark, root, name).write.parquet(folder)
+    read, enriched = spark.sparkContext.accumulator(0), IncrementalWarehouse.current_enriched
+
+    def counted(*args, **options):
+        count = F.udf(lambda line: read.add(1) or line, "long").asNondeterministic()
+        return enriched(*args, **options).withColumn("order_id", count("order_id"))
+
+    monkeypatch.setattr(IncrementalWarehouse, "current_enriched", counted)
+    days = jobs.streaming_daily_sales(spark, *landing.values(), root, str(tmp_path / "state"))
+    assert days.count() > 0
+    monkeypatch.undo()
+    warehouse = IncrementalWarehouse(spark, str(tmp_path / "state" / "warehouse"), root)
+    assert read.value == warehouse.current_enriched().where("order_date is not null").count()
